@@ -1,0 +1,32 @@
+"""Stacking sources of different shapes under one schema."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
+    """Cast and order ``df``'s columns to ``schema``; missing columns get a default or NULL."""
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            c = F.col(field.name)
+        else:
+            c = F.lit(defaults.get(field.name))
+        cols.append(c.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def union_conformed(frames: Sequence[DataFrame], schema: StructType, defaults: Sequence[dict] | None = None) -> DataFrame:
+    """Stack frames of different shapes, keeping duplicates (UNION ALL by name)."""
+    defaults = defaults or [{} for _ in frames]
+    out = None
+    for frame, d in zip(frames, defaults):
+        c = conform(frame, schema, d)
+        out = c if out is None else out.unionByName(c)
+    return out
