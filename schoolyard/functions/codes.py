@@ -113,10 +113,13 @@ def primary_school_type(is_preschool: ColumnOrName, is_upper_secondary: ColumnOr
 def type_flags_from_list(codes: ColumnOrName) -> dict[str, Column]:
     """Seven 0/1 school flags from a list of type codes, without exploding it."""
     arr = _col(codes)
+
+    def matches(targets: list[str]):
+        return lambda x: F.lower(F.rtrim(x)).isin(targets)
+
     out = {}
     for name, wanted in SCHOOL_TYPE_FLAGS:
-        targets = [w.lower() for w in wanted]
-        hit = F.exists(arr, lambda x, t=targets: F.lower(F.rtrim(x)).isin(t))
+        hit = F.exists(arr, matches([w.lower() for w in wanted]))
         out[name] = flag(F.coalesce(hit, F.lit(False)))
     return out
 

@@ -22,7 +22,7 @@ def _digits_to_int(s: Column) -> Column:
 def birth_date_from_id(c: ColumnOrName) -> Column:
     """Characters 1-8 read as ``yyyyMMdd``; NULL when not a valid date."""
     part = F.substring(_col(c), 1, 8)
-    return F.when(part.rlike("^[0-9]{8}$"), F.try_to_date(part, F.lit("yyyyMMdd")))
+    return F.when(part.rlike("^[0-9]{8}$"), F.try_to_date(part, "yyyyMMdd"))
 
 
 def birth_year_from_id(c: ColumnOrName) -> Column:
@@ -77,7 +77,7 @@ def expand_short_id(c: ColumnOrName, as_of: dt.date) -> dict[str, Column]:
     birth_year = _digits_to_int(F.concat(century, yy))
     birth_text = F.concat(century, yy, F.lit("-"), F.substring(src, 3, 2), F.lit("-"), F.substring(src, 5, 2))
     national_id = F.concat_ws("", F.replace(birth_text, F.lit("-"), F.lit("")), F.right(src, F.lit(4)))
-    birth_date = F.when(birth_text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(birth_text, F.lit("yyyy-MM-dd")))
+    birth_date = F.when(birth_text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(birth_text, "yyyy-MM-dd"))
     return {
         "birth_year": birth_year,
         "birth_text": birth_text,

@@ -255,7 +255,7 @@ def grade_check_failures(grades: DataFrame, subjects: DataFrame, legacy_schools:
         F.when(~F.coalesce(F.col("grade").isin(*VALID_GRADES), F.lit(False)), F.lit("bad_grade")),
         F.when(
             ~F.coalesce(F.col("gradedate").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
-            | F.try_to_date(F.col("gradedate"), F.lit("yyyy-MM-dd")).isNull(),
+            | F.try_to_date(F.col("gradedate"), "yyyy-MM-dd").isNull(),
             F.lit("bad_date"),
         ),
     )

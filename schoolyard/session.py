@@ -25,14 +25,20 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "schoolyard") -> SparkSession:
-    """A local session with the recommended settings (for tests and trials)."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "schoolyard",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the recommended settings (for tests and trials).
+
+    ``spark.checkpoint.dir`` is set to ``checkpoint_dir``, or to a new
+    temporary folder when none is given, unless the builder already has it.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", checkpoint_dir or tempfile.mkdtemp(prefix="schoolyard-"))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -41,23 +47,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "schoo
     return spark
 
 
+# Session setting naming the work folder chosen for a local session without
+# ``spark.checkpoint.dir``, so every job of that session uses the same folder.
+LOCAL_WORK_DIR_KEY = "spark.schoolyard.localWorkDir"
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints of this session.
 
     Reads ``spark.checkpoint.dir`` from the session. Only a local session may
-    lack it; then a new temporary folder is taken and set as checkpoint folder.
+    lack it; then a new temporary folder is taken once per session.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        base = configured
-    else:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_WORK_DIR_KEY, None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="schoolyard-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.conf.set(LOCAL_WORK_DIR_KEY, base)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
     return base.rstrip("/")
 
 

@@ -183,7 +183,7 @@ def data_lines(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFram
 
 def _field(name: str) -> Column:
     pos = F.array_position(F.col("column_names"), name)
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
 def parse_rows(files: DataFrame, kinds: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -227,3 +227,28 @@ def bad_rows(files: DataFrame) -> DataFrame:
         F.when(F.col("field_count") < F.col("expected_count"), F.lit("too few fields"))
         .otherwise(F.lit("too many fields")).alias("reason"),
     )
+
+
+def load_audit(files: DataFrame) -> DataFrame:
+    """Per landed kind: files, bytes, well-formed rows, quarantined rows and the latest file time.
+
+    All three kinds appear, with zeros and a NULL time when a kind has no
+    files. Line counts come from one parse of the files, grouped by kind.
+    """
+    spark = files.sparkSession
+    kinds = spark.createDataFrame([(k,) for k in ALL_KINDS], "kind string")
+    per_file = files.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.length("content")).alias("bytes"),
+        F.max("modified_at").alias("latest_file_time"),
+    )
+    good = F.col("field_count") == F.col("expected_count")
+    per_line = data_lines(files).groupBy("kind").agg(
+        F.count(F.when(good, 1)).alias("rows"), F.count(F.when(~good, 1)).alias("quarantined")
+    )
+    joined = kinds.join(per_file, "kind", "left").join(per_line, "kind", "left")
+    return joined.select(
+        "kind",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("files", "bytes", "rows", "quarantined")],
+        F.col("latest_file_time").cast("timestamp").alias("latest_file_time"),
+    )

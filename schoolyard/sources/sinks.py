@@ -17,13 +17,15 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     """Write ``df`` as Parquet at ``path``, replacing what was there; return the table read back.
 
     With ``partition_by`` the table is split into one folder per value, so
-    readers filtering on that column prune whole folders.
+    readers filtering on that column prune whole folders. The table is read
+    back with the written schema and column order, so partition values keep
+    their type.
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
 
 def row_counts(spark: SparkSession, rows: Sequence[tuple[str, DataFrame]], name_col: str) -> DataFrame:
@@ -51,37 +53,43 @@ def snapshot_tables(tables: Sequence[tuple[str, DataFrame]], target_dir: str, pr
     return written
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-               staging_suffix: str = "__staging",
-               rename_sql: str = "ALTER TABLE {staging} RENAME TO {table}") -> DataFrame:
+def write_jdbc(df: DataFrame, url: str, table: str, schema: str | None = None,
+               properties: dict[str, str] | None = None,
+               rename_sql: str = "RENAME TABLE {staging} TO {name}") -> DataFrame:
     """Replace a database table with ``df`` so readers never see a half-written table.
 
     Executors load a staging table in parallel; then one transaction on the
     driver's JDBC connection drops the old table and renames the staging
-    table into place (``rename_sql`` is the database's rename statement).
+    table into place. ``rename_sql`` is the database's rename statement with
+    ``{staging}`` (qualified) and ``{name}`` (unqualified) placeholders.
     Returns the table read back over JDBC.
     """
     spark = df.sparkSession
     props = dict(properties or {})
-    staging = f"{table}{staging_suffix}"
+    qualified = f"{schema}.{table}" if schema else table
+    staging_name = f"{table}__staging"
+    staging = f"{schema}.{staging_name}" if schema else staging_name
     df.write.mode("overwrite").jdbc(url, staging, properties=props)
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
-        jprops.setProperty(k, v)
+        if k != "driver":
+            jprops.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         meta = conn.getMetaData()
-        existing = meta.getTables(None, None, table.upper(), None)
-        if existing.next():
-            stmt.executeUpdate(f"DROP TABLE {table}")
-        stmt.executeUpdate(rename_sql.format(staging=staging, table=table))
+        found = meta.getTables(None, schema.upper() if schema else None, table.upper(), None)
+        exists = found.next()
+        found.close()
+        if exists:
+            stmt.executeUpdate(f"DROP TABLE {qualified}")
+        stmt.executeUpdate(rename_sql.format(staging=staging, name=table))
         conn.commit()
     except Exception:
         conn.rollback()
         raise
     finally:
         conn.close()
-    return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, qualified, properties=props)
