@@ -10,6 +10,52 @@ from ..tables import Tables
 from .admin import dim_student_admin_frame
 from .grades import fact_grade_frame
 
+# Reference statements of the measures, over the published tables registered
+# as views named ``dim_student_admin`` and ``fact_grade``.
+
+
+def _dim_count(name: str, cond: str) -> str:
+    return (f"select school_form, count(distinct case when {cond} then student_id end) as {name} "
+            "from dim_student_admin group by school_form")
+
+
+KPI_RESIDENT_STUDENTS_SQL = _dim_count("resident_students", "is_resident = 1")
+KPI_MUNICIPAL_STUDENTS_SQL = _dim_count("municipal_students", "is_municipal = 1")
+KPI_BOUGHT_PLACES_SQL = _dim_count("bought_places", "is_resident = 1 and is_municipal = 0")
+KPI_SOLD_PLACES_SQL = _dim_count("sold_places", "is_resident = 0 and is_municipal = 1")
+
+KPI_FAILING_STUDENTS_SQL = """
+select term_label, subject, count(distinct case when is_fail = 1 then student_id end) as failing_students
+from fact_grade group by term_label, subject"""
+
+KPI_SUBJECT_PASS_RATE_SQL = """
+with c as (
+    select term_label, subject, count(distinct student_id) as students,
+        count(distinct case when is_pass = 1 then student_id end) as passing_students
+    from fact_grade group by term_label, subject
+)
+select *, case when students = 0 then null else passing_students / students end as pass_rate from c"""
+
+KPI_ALL_SUBJECTS_PASS_RATE_SQL = """
+with s as (
+    select term_label, student_id, min(is_pass) as all_pass
+    from fact_grade where student_id is not null group by term_label, student_id
+),
+c as (select term_label, count(*) as students, count(case when all_pass = 1 then 1 end) as all_pass_students
+      from s group by term_label)
+select *, all_pass_students / students as pass_rate from c"""
+
+KPI_CORE_SUBJECTS_PASS_RATE_SQL = """
+with s as (
+    select term_label, student_id, count(distinct case when is_core = 1 then subject_code end) as core_subjects,
+        max(case when is_core = 1 and is_fail = 1 then 1 else 0 end) as core_fail
+    from fact_grade where student_id is not null group by term_label, student_id
+),
+c as (select term_label, count(*) as students,
+          count(case when core_subjects >= 3 and core_fail = 0 then 1 end) as core_pass_students
+      from s group by term_label)
+select *, core_pass_students / students as pass_rate from c"""
+
 
 def kpi_resident_students(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Students living in the home municipality, per school form."""
