@@ -5,8 +5,9 @@
 - :mod:`.nested_export`: the nested admission export, flattened, with its
   lists as child tables.
 - :mod:`.sinks`: replacing tables, snapshots, Parquet export, JDBC publish.
+- :mod:`.database`: partitioned JDBC reads and SQL views over models.
 """
 
-from . import landed_files, nested_export, sinks
+from . import database, landed_files, nested_export, sinks
 
-__all__ = ["landed_files", "nested_export", "sinks"]
+__all__ = ["database", "landed_files", "nested_export", "sinks"]
