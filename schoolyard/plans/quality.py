@@ -4,52 +4,79 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from ..functions import ids
 
 
-def column_profile(table_name: str, df: DataFrame) -> DataFrame:
-    """Rows, NULLs, blank texts and distinct non-NULL values of every top-level column.
+def _comparable_text(field: StructField) -> Column:
+    """The value as text that is equal exactly when the values are equal."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (StructType, ArrayType, MapType)):
+        return F.to_json(c)
+    if isinstance(field.dataType, BinaryType):
+        return F.hex(c)
+    return c.cast("string")
 
-    All columns of a table are profiled in one scan and one aggregation;
-    nested values (structs, lists) are compared as whole values.
-    """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(f"`{field.name}`")
-        comparable = F.to_json(c) if isinstance(field.dataType, (StructType, ArrayType, MapType)) else c
-        blank = F.count(F.when(F.trim(c) == "", 1)) if isinstance(field.dataType, StringType) else F.lit(0)
-        aggs += [
-            F.count(F.when(c.isNull(), 1)).alias(f"_n{i}"),
-            blank.alias(f"_b{i}"),
-            F.count_distinct(comparable).alias(f"_d{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("column_type"),
-            F.col(f"_n{i}").cast("long").alias("nulls"),
-            F.col(f"_b{i}").cast("long").alias("blanks"),
-            F.col(f"_d{i}").cast("long").alias("distinct_values"),
-        )
+
+def _column_values(table_no: int, df: DataFrame) -> DataFrame:
+    """One row per (row, column): table number, column number and the value as text."""
+    pairs = F.array(*[
+        F.struct(F.lit(i).alias("column_no"), _comparable_text(field).alias("value"))
         for i, field in enumerate(df.schema.fields)
-    ]
-    return wide.select(F.lit(table_name).alias("table_name"), F.col("_rows").cast("long").alias("rows"),
-                       F.explode(F.array(*rows)).alias("c")).select(
-        "table_name", "c.column_name", "c.column_type", "rows", "c.nulls", "c.blanks", "c.distinct_values"
+    ])
+    return df.select(F.lit(table_no).alias("table_no"), F.inline(pairs))
+
+
+def column_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Rows, NULLs, blank texts and distinct non-NULL values of every top-level column of every table.
+
+    All tables are unpivoted into one stream of (table, column, value) and
+    aggregated twice: first per distinct value (map-side partial counts, so a
+    value repeated in a third of the rows is reduced before the shuffle), then
+    per column. One shuffle serves every column of every table, and the plan
+    size does not grow with the number of columns. Nested values (structs,
+    lists) are compared as whole values.
+    """
+    spark = tables[0][1].sparkSession
+    columns = spark.createDataFrame(
+        [
+            (t, i, name, field.name, field.dataType.simpleString(), isinstance(field.dataType, StringType))
+            for t, (name, df) in enumerate(tables)
+            for i, field in enumerate(df.schema.fields)
+        ],
+        "table_no int, column_no int, table_name string, column_name string, column_type string, is_text boolean",
+    )
+    values = None
+    for t, (_, df) in enumerate(tables):
+        v = _column_values(t, df)
+        values = v if values is None else values.unionByName(v)
+    per_value = values.groupBy("table_no", "column_no", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("table_no", "column_no").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.trim("value") == "", F.col("n"))).alias("blanks_if_text"),
+        F.count("value").alias("distinct_values"),
+    )
+    # A table without rows has no values; its columns still get a row with zeros.
+    joined = columns.join(per_column, ["table_no", "column_no"], "left")
+    rows_per_table = F.max(F.coalesce("rows", F.lit(0))).over(Window.partitionBy("table_no"))
+    return joined.select(
+        "table_name",
+        "column_name",
+        "column_type",
+        rows_per_table.cast("long").alias("rows"),
+        F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls"),
+        F.when(F.col("is_text"), F.coalesce("blanks_if_text", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("blanks"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
     )
 
 
 def column_quality_profile(tables: Sequence[tuple[str, DataFrame]], not_null: dict[str, Sequence[str]]) -> DataFrame:
     """Profiles of all tables; evaluating it fails when a promised NOT NULL column holds NULL."""
-    out = None
-    for name, df in tables:
-        p = column_profile(name, df)
-        out = p if out is None else out.unionByName(p)
+    out = column_profile(tables)
     promised = F.lit(False)
     for name, cols in not_null.items():
         promised = promised | ((F.col("table_name") == name) & F.col("column_name").isin(list(cols)))
