@@ -157,7 +157,11 @@ def grade_row_key_collisions(grades: DataFrame) -> DataFrame:
     """Row keys produced by more than one grade row, with how many distinct rows produce each."""
     key = codes.grade_row_key(*codes.GRADE_KEY_COLUMNS)
     # Count each distinct full row once per key (partial aggregation folds repeats map-side).
-    per_row = grades.groupBy(key.alias("grade_row_id"), *grades.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # The whole row is one struct key: exact, and far cheaper to hash and compare than
+    # 25 separate grouping keys. Grouping by (key, row) first spreads a hot key over tasks.
+    per_row = grades.groupBy(key.alias("grade_row_id"), F.struct(*grades.columns).alias("_row")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     per_key = per_row.groupBy("grade_row_id").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
@@ -260,8 +264,11 @@ def grade_check_failures(grades: DataFrame, subjects: DataFrame, legacy_schools:
         ),
     )
     row_checks = looked.select(*grades.columns, F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("check_name"))
-    copies = grades.groupBy(*grades.columns).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-    extra = copies.select(*grades.columns, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")).select(
+    # Exact duplicates: the whole row as one struct grouping key (cheaper than one key per column).
+    copies = grades.groupBy(F.struct(*grades.columns).alias("_row")).agg(F.count(F.lit(1)).alias("_copies")).where(
+        F.col("_copies") > 1
+    )
+    extra = copies.select("_row.*", F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")).select(
         *grades.columns, F.lit("duplicate_row").alias("check_name")
     )
     return row_checks.unionByName(extra)
