@@ -8,6 +8,7 @@ read back from what was written, not from a second run of the plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,23 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
 
+def replace_tables(
+    writes: Sequence[tuple[DataFrame, str, Sequence[str] | None]], max_parallel: int = 4
+) -> list[DataFrame]:
+    """Replace several independent tables at once; return them read back, in order.
+
+    Each ``(df, path, partition_by)`` write is its own Spark job submitted
+    from its own driver thread, so jobs whose stages have fewer tasks than
+    the cluster has cores run side by side instead of one after another.
+    A failed write fails the call.
+    """
+    if len(writes) <= 1:
+        return [replace_table(df, path, parts) for df, path, parts in writes]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        futures = [pool.submit(replace_table, df, path, parts) for df, path, parts in writes]
+        return [f.result() for f in futures]
+
+
 def row_counts(spark: SparkSession, rows: Sequence[tuple[str, DataFrame]], name_col: str) -> DataFrame:
     """One row per (name, table): the table's row count, computed in Spark.
 
@@ -47,10 +65,9 @@ def row_counts(spark: SparkSession, rows: Sequence[tuple[str, DataFrame]], name_
 
 def snapshot_tables(tables: Sequence[tuple[str, DataFrame]], target_dir: str, prefix: str = "") -> list[tuple[str, DataFrame]]:
     """Copy each table unchanged to ``target_dir/<prefix><name>``; return the written tables."""
-    written = []
-    for name, df in tables:
-        written.append((f"{prefix}{name}", replace_table(df, f"{target_dir.rstrip('/')}/{prefix}{name}")))
-    return written
+    names = [f"{prefix}{name}" for name, _ in tables]
+    stored = replace_tables([(df, f"{target_dir.rstrip('/')}/{n}", None) for n, (_, df) in zip(names, tables)])
+    return list(zip(names, stored))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, schema: str | None = None,
