@@ -8,6 +8,40 @@ from ..plans import admissions, legacy, schools
 from ..settings import DEFAULT, Settings
 from ..sources import landed_files
 from ..tables import Tables
+from .sql_parts import fold
+
+# Reference statements over the landed old student export, registered as a
+# view named ``legacy_student_rows`` (the landed table).
+
+_CENTURY = "case when substring(socialnumber, 1, 1) > '2' then '19' else '20' end"
+_BIRTH_TEXT = (
+    f"{_CENTURY} || substring(socialnumber, 1, 2) || '-' || substring(socialnumber, 3, 2) || '-' "
+    "|| substring(socialnumber, 5, 2)"
+)
+_BIRTH_YEAR = (
+    f"case when regexp_full_match({_CENTURY} || substring(socialnumber, 1, 2), '[0-9]+') "
+    f"then cast({_CENTURY} || substring(socialnumber, 1, 2) as int) end"
+)
+_SCHOOL_TYPE = (
+    f"case {fold('schooltype')} when 'gr11' then 'Grundskola' when 'gran' then 'Grundskola anpassad' "
+    "when 'gy11' then 'Gymnasieskola' when 'gy25' then 'Gymnasieskola' end"
+)
+
+EXPAND_SHORT_IDS_SQL = f"""
+with e as (
+    select source_path, line_no, socialnumber,
+        concat(replace({_BIRTH_TEXT}, '-', ''), right(socialnumber, 4)) as national_id, {_BIRTH_YEAR} as birth_year,
+        case when regexp_full_match({_BIRTH_TEXT}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             then try_cast({_BIRTH_TEXT} as date) end as birth_date
+    from legacy_student_rows
+)
+select *, case when birth_date is null then 1 else 0 end as is_id_error from e"""
+
+SCHOOL_STAGE_SQL = f"""
+select source_path, line_no, {_BIRTH_YEAR} as birth_year, schooltype,
+    case when {_BIRTH_YEAR} >= 2020 then 'Förskola' else {_SCHOOL_TYPE} end as stage,
+    case when {fold('schooltype')} = 'bo' then 'Förskola' else {_SCHOOL_TYPE} end as school_type
+from legacy_student_rows"""
 
 
 def legacy_rows(t: Tables) -> DataFrame:
