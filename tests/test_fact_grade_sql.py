@@ -1,0 +1,33 @@
+"""The published grade fact equals its reference statement.
+
+DuckDB reads the raw tables and the roster student model built by Spark
+(as a view named ``students``), and rebuilds the fact in plain SQL: subject
+resolution, school crosswalk with the year-6 override, the student match on
+the rebuilt national id, and the flags.
+"""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from schoolyard.jobs import grades
+from schoolyard.jobs.roster import students_frame
+from schoolyard.tables import RAW_TABLES, Tables
+
+from .conftest import row_bag
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_fact_grade_matches_reference_sql(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"create view {t} as select * from read_parquet('{os.path.join(folder, t)}.parquet')")
+    con.register("students", students_frame(Tables(spark, folder)).select("national_id", "student_id").toPandas())
+    result = grades.fact_grade(spark, folder)
+    expected = con.execute(grades.FACT_GRADE_SQL)
+    assert result.columns == [d[0] for d in expected.description]
+    assert row_bag(result.collect()) == row_bag(expected.fetchall())
