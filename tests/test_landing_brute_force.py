@@ -70,3 +70,55 @@ def test_landing_matches_python_parse(spark, data_root, folder_name):
     got_bad = [(r.kind, r.source_path, r.line_no, r.raw_line, r.field_count, r.expected_count)
                for r in landed_files.bad_rows(files).collect()]
     assert sorted(got_bad) == sorted(bad)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_dialects_headers_and_audit_match_python(spark, data_root, folder_name):
+    from schoolyard.jobs import landing
+
+    folder = os.path.join(data_root, folder_name)
+    files = pq.read_table(os.path.join(folder, "export_files.parquet")).to_pylist()
+    good, bad = _python_parse(os.path.join(folder, "export_files.parquet"))
+    profile, headers = set(), set()
+    for f in files:
+        content = f["content"]
+        text = _decode(content)
+        encoding = ("UTF-8-BOM" if content.startswith(b"\xef\xbb\xbf") else
+                    "UTF-8" if text == content.decode("utf-8", errors="replace") else "ISO-8859-1")
+        lines = text.split("\n")
+        first = lines[0][:-1] if lines[0].endswith("\r") else lines[0]
+        delimiter = _delimiter(first, "")
+        fields = next(csv.reader([first], delimiter=delimiter))
+        data = sum(1 for line in lines[1:] if line.rstrip("\r") != "")
+        profile.add((f["path"], f["kind"], encoding, delimiter, "CRLF" if lines[0].endswith("\r") else "LF",
+                     len(fields), data, len(content)))
+        names = [re.sub("[^a-z0-9]", "_", h.lower()) for h in fields]
+        for pos, (raw, name) in enumerate(zip(fields, names)):
+            headers.add((f["path"], pos, raw, name, int(names.count(name) > 1)))
+    got_profile = {tuple(r) for r in landing.profile_csv_dialects(spark, folder).collect()}
+    assert got_profile == profile
+    got_headers = {tuple(r) for r in landing.normalize_header_names(spark, folder).collect()}
+    assert got_headers == headers
+    audit = {r.kind: (r.files, r.bytes, r.rows, r.quarantined) for r in landing.load_audit(spark, folder).collect()}
+    for kind in ("students", "children", "legacy"):
+        mine = [f for f in files if f["kind"] == kind]
+        assert audit[kind] == (len(mine), sum(len(f["content"]) for f in mine),
+                               sum(1 for g in good if g[0] == kind), sum(1 for b in bad if b[0] == kind))
+
+
+def test_snapshot_bronze_copies_every_table_exactly(spark, data_root):
+    from schoolyard.jobs import landing
+    from schoolyard.session import table_path
+    from schoolyard.tables import RAW_TABLES
+
+    from .conftest import row_bag
+
+    folder = os.path.join(data_root, "odd")
+    counts = {r.table_name: r.row_count for r in landing.snapshot_bronze(spark, folder).collect()}
+    assert set(counts) == set(RAW_TABLES)
+    for name in RAW_TABLES:
+        source = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        copy = spark.read.parquet(table_path(spark, "bronze", name))
+        assert copy.schema == source.schema and counts[name] == source.count()
+        simple = [f.name for f in source.schema.fields if f.dataType.simpleString() in ("string", "int", "bigint", "date", "timestamp")]
+        assert row_bag(copy.select(*simple).collect()) == row_bag(source.select(*simple).collect())
