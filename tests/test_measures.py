@@ -1,7 +1,8 @@
-"""The report measures equal their reference statements over the published tables.
+"""The report measures equal their reference statements.
 
-The grade fact and the student-admin dimension are built by Spark, handed to
-DuckDB through Arrow, and every measure is recomputed there in plain SQL.
+Measures over the grade fact are recomputed in DuckDB from the raw tables
+alone. Measures over the student-admin dimension read that dimension as
+built by Spark (it needs the landed admin extracts), handed over through Arrow.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ import pytest
 
 from schoolyard.jobs import measures
 from schoolyard.jobs.admin import dim_student_admin_frame
-from schoolyard.jobs.grades import fact_grade_frame
-from schoolyard.tables import Tables
+from schoolyard.tables import RAW_TABLES, Tables
 
 from .conftest import row_bag
 
@@ -30,11 +30,10 @@ def marts(request, spark, data_root):
     if not os.path.isdir(folder):
         pytest.skip(f"no {request.param} tables")
     t = Tables(spark, folder)
-    fact = fact_grade_frame(t).toPandas()
-    dim = dim_student_admin_frame(t).toPandas()
     con = duckdb.connect()
-    con.register("fact_grade", fact)
-    con.register("dim_student_admin", dim)
+    for name in RAW_TABLES:
+        con.execute(f"create view {name} as select * from read_parquet('{os.path.join(folder, name)}.parquet')")
+    con.register("dim_student_admin", dim_student_admin_frame(t).toPandas())
     yield folder, con
     con.close()
 
