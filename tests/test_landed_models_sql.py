@@ -21,7 +21,8 @@ from .conftest import row_bag
 PAIRS = [
     (admin, "admin_roster"), (admin, "legacy_admin_roster"), (admin, "dim_student_admin"),
     (admin, "legacy_dim_student_admin"), (admin, "cross_source_persons"),
-    (legacy, "expand_short_ids"), (legacy, "school_stage"),
+    (legacy, "expand_short_ids"), (legacy, "school_stage"), (legacy, "legacy_students"),
+    (legacy, "legacy_dim_student"),
 ]
 
 
