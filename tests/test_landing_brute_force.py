@@ -122,3 +122,23 @@ def test_snapshot_bronze_copies_every_table_exactly(spark, data_root):
         assert copy.schema == source.schema and counts[name] == source.count()
         simple = [f.name for f in source.schema.fields if f.dataType.simpleString() in ("string", "int", "bigint", "date", "timestamp")]
         assert row_bag(copy.select(*simple).collect()) == row_bag(source.select(*simple).collect())
+
+
+def test_land_roster_resources_lands_the_chosen_tables(spark, data_root):
+    from schoolyard.jobs import landing
+    from schoolyard.session import table_path
+    from schoolyard.tables import ROSTER_RESOURCES
+
+    folder = os.path.join(data_root, "odd")
+    chosen = {r.table_name: r.row_count
+              for r in landing.land_roster_resources(spark, folder, enabled=["persons", "placements"]).collect()}
+    assert chosen == {
+        "roster_persons": pq.read_metadata(os.path.join(folder, "persons.parquet")).num_rows,
+        "roster_placements": pq.read_metadata(os.path.join(folder, "placements.parquet")).num_rows,
+    }
+    every = {r.table_name for r in landing.land_roster_resources(spark, folder, source="ss").collect()}
+    assert every == {f"ss_{r}" for r in ROSTER_RESOURCES}
+    landed = spark.read.parquet(table_path(spark, "landed", "ss_persons"))
+    assert landed.count() == chosen["roster_persons"]
+    with pytest.raises(ValueError):
+        landing.land_roster_resources(spark, folder, enabled=["grades"])
