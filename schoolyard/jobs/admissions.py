@@ -24,6 +24,11 @@ later_exits as (
 )
 select pnr as national_id, namn as school_name, admitted_at, left_at, exit_type from later_exits where rn = 1"""
 
+ADMITTED_BY_SCHOOL_SQL = f"""with {ADMISSION_EVENTS_CTE},
+a as ({admitted_select("rid", "form_label", False)})
+select school_id, school_name, school_form, is_municipal, count(*) as admitted_students
+from a group by school_id, school_name, school_form, is_municipal"""
+
 _FORMS = "list_sort(list_filter(elev.skola.skolformer, lambda x: x is not null))"
 
 ADMISSION_SCHOOL_FORM_LABELS_SQL = f"""
@@ -65,3 +70,9 @@ def admission_school_form_labels(spark: SparkSession, source_dir: str) -> DataFr
 def admission_flows_by_school(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Admissions, drop-outs and graduations per school and month of the academic year."""
     return admissions.admission_flows_by_school(Tables(spark, source_dir).admission_events, settings)
+
+
+def admitted_by_school(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Currently admitted students per upper-secondary school and school form (adapted form shown)."""
+    admitted = admissions.legacy_admitted_students(Tables(spark, source_dir).admission_events, settings)
+    return admissions.admitted_by_school(admitted)

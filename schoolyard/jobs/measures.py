@@ -37,6 +37,14 @@ c as (
 )
 select *, case when students = 0 then null else passing_students / students end as pass_rate from c"""
 
+KPI_SUBJECT_PASS_RATE_BY_SCHOOL_SQL = f"""with fact_grade as ({FACT_GRADE_SQL}),
+c as (
+    select school_id, term_label, subject, count(distinct student_id) as students,
+        count(distinct case when is_pass = 1 then student_id end) as passing_students
+    from fact_grade group by school_id, term_label, subject
+)
+select *, case when students = 0 then null else passing_students / students end as pass_rate from c"""
+
 KPI_ALL_SUBJECTS_PASS_RATE_SQL = f"""with fact_grade as ({FACT_GRADE_SQL}),
 s as (
     select term_label, student_id, min(is_pass) as all_pass
@@ -96,3 +104,10 @@ def kpi_all_subjects_pass_rate(spark: SparkSession, source_dir: str, settings: S
 def kpi_core_subjects_pass_rate(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Share of students passing mathematics, Swedish and English, per term."""
     return measures.kpi_core_subjects_pass_rate(fact_grade_frame(Tables(spark, source_dir), settings))
+
+
+def kpi_subject_pass_rate_by_school(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Share of graded students who pass, per school, term and subject."""
+    return measures.kpi_subject_pass_rate(
+        fact_grade_frame(Tables(spark, source_dir), settings), by=("school_id", "term_label", "subject")
+    )

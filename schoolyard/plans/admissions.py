@@ -193,3 +193,14 @@ def admission_flows_by_school(events: DataFrame, settings: Settings = DEFAULT) -
         F.sum("_g").cast("long").alias("graduated"),
         F.count("_pid").cast("long").alias("persons"),
     )
+
+
+def admitted_by_school(admitted: DataFrame) -> DataFrame:
+    """Currently admitted students per school and school form (admitted rows are one per person).
+
+    A plain grouped count: Spark counts map-side first, so a school holding
+    most admissions is reduced before the shuffle.
+    """
+    return admitted.groupBy("school_id", "school_name", "school_form", "is_municipal").agg(
+        F.count(F.lit(1)).alias("admitted_students")
+    )

@@ -306,3 +306,15 @@ def dim_student(roster_students: DataFrame, admitted: DataFrame) -> DataFrame:
     first = roster_students.select(*DIM_STUDENT_COLUMNS)
     second = admitted.withColumn("is_id_error", F.lit(0)).select(*DIM_STUDENT_COLUMNS)
     return first.unionByName(second)
+
+
+def students_by_form_and_year(dim: DataFrame) -> DataFrame:
+    """Distinct students, residents and students in municipal schools per school form and year level."""
+    counts = aggregates.distinct_counts(
+        dim, ["school_form", "year_level"], "student_id",
+        {"resident_students": F.col("is_resident") == 1, "municipal_students": F.col("is_municipal") == 1},
+    )
+    return counts.select(
+        "school_form", "year_level",
+        *[F.col(c).cast("long").alias(c) for c in ("students", "resident_students", "municipal_students")],
+    )

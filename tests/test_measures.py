@@ -21,6 +21,7 @@ from .conftest import row_bag
 MEASURES = [
     "kpi_resident_students", "kpi_municipal_students", "kpi_bought_places", "kpi_sold_places",
     "kpi_failing_students", "kpi_subject_pass_rate", "kpi_all_subjects_pass_rate", "kpi_core_subjects_pass_rate",
+    "kpi_subject_pass_rate_by_school",
 ]
 
 
