@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,16 @@ def admitted_students_stream(spark: SparkSession, source_dir: str, settings: Set
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume every admission event available now as a stream and return the admitted students.
 
-    Progress and the change log live in the work folder, so a second run
-    only reads events that arrived since, and a run stopped part-way
-    resumes where it stopped.
+    Progress and the change log live in the work folder, one location per
+    event source, so a second run only reads events that arrived since, a
+    run stopped part-way resumes where it stopped, and two sources never
+    share state.
     """
     path = table_location(source_dir, "admission_events")
     schema = spark.read.parquet(path).schema
     events = stream_admissions.read_event_stream(spark, path, schema, max_files_per_trigger)
-    base = table_path(spark, "stream", "admitted_students")
+    source_key = hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:16]
+    base = table_path(spark, "stream", f"admitted_students_{source_key}")
     query = stream_admissions.start_admitted_stream(
         events, os.path.join(base, "changes"), os.path.join(base, "checkpoint"), settings
     )

@@ -37,3 +37,14 @@ def test_stream_equals_batch_over_split_and_late_events(spark, data_root, tmp_pa
     ).awaitTermination()
     again = stream_admissions.admitted_from_changes(spark, changes)
     assert row_bag(again.collect()) == row_bag(expected.collect())
+
+
+def test_stream_job_keeps_sources_apart(spark, data_root):
+    from schoolyard.jobs import stream
+
+    small, larger = (os.path.join(data_root, sf) for sf in ("sf0.001", "sf0.01"))
+    first = stream.admitted_students_stream(spark, small)
+    second = stream.admitted_students_stream(spark, larger)
+    events = spark.read.parquet(os.path.join(larger, "admission_events.parquet"))
+    assert row_bag(second.collect()) == row_bag(admissions.admitted_students(events).collect())
+    assert row_bag(stream.admitted_students_stream(spark, small).collect()) == row_bag(first.collect())
