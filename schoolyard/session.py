@@ -30,7 +30,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "schoo
     """A local session with the recommended settings (for tests and trials).
 
     ``spark.checkpoint.dir`` is set to ``checkpoint_dir``, or to a new
-    temporary folder when none is given, unless the builder already has it.
+    temporary folder when none is given. Cluster sessions are built by the
+    caller with the cluster's shared ``spark.checkpoint.dir``.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
