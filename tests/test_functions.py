@@ -131,3 +131,44 @@ def test_folded_comparisons(spark):
     df = _one_column(spark, ["Antagen", "ANTAGEN  ", " antagen", None])
     got = [r.m for r in df.select(F.coalesce(text.folded_equals("v", "antagen"), F.lit(False)).alias("m")).collect()]
     assert got == [True, True, False, False]
+
+
+def _python_title_case(value):
+    """The cleaning rules written out in plain Python, one string at a time."""
+    import re
+
+    if value is None:
+        return None
+    compact = re.sub(" ?- ?", "-", re.sub(" +", " ", value.strip(" ")))
+    special = {"AB": "AB", "OF": "of", "THE": "the"}
+
+    def word(w):
+        if w.upper() in special:
+            return special[w.upper()]
+        return w[:1].upper() + w[1:].lower()
+
+    parts = re.split("([ -])", compact)
+    return "".join(p if p in (" ", "-") else word(p) for p in parts)[:200]
+
+
+def test_clean_title_case_matches_plain_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(11)
+    pieces = ["ab", "AB", "of", "OF", "The", "the", "skär", "ÖSTRA", "lid", "vik", "&", "x", "ß", "ÅSA", "9"]
+    seps = [" ", "  ", "-", " - ", "- ", " -", "--", ""]
+    values = []
+    for _ in range(600):
+        n = rng.randrange(0, 8)
+        text_value = "".join(rng.choice(pieces) + rng.choice(seps) for _ in range(n))
+        values.append(rng.choice(["", " ", "  "]) + text_value + rng.choice(["", " "]))
+    values += [None, "", "   ", "word " * 60]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.c for r in df.select("i", text.clean_title_case("v").alias("c")).collect()}
+    assert got == {i: _python_title_case(v) for i, v in enumerate(values)}
+    # Cleaning twice changes nothing, except where upper-casing one character gives two
+    # (ß becomes SS, which a second pass writes as Ss); those values are left out here.
+    stable = [i for i in range(len(values)) if values[i] is not None and "ß" not in values[i]]
+    again = spark.createDataFrame([(i, got[i]) for i in stable], "i int, v string")
+    assert {r.i: r.c for r in again.select("i", text.clean_title_case("v").alias("c")).collect()} == {
+        i: got[i] for i in stable}
