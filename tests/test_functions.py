@@ -174,3 +174,59 @@ def test_clean_title_case_matches_plain_python_on_random_text(spark):
     again = spark.createDataFrame([(i, got[i]) for i in stable], "i int, v string")
     assert {r.i: r.c for r in again.select("i", text.clean_title_case("v").alias("c")).collect()} == {
         i: got[i] for i in stable}
+
+
+def _python_date(text_value, fmt_len):
+    try:
+        return dt.datetime.strptime(text_value, "%Y%m%d" if fmt_len == 8 else "%Y-%m-%d").date()
+    except ValueError:
+        return None
+
+
+def _python_id_parts(v):
+    if v is None:
+        return (None, None, None)
+    part = v[:8]
+    birth = _python_date(part, 8) if len(part) == 8 and part.isdigit() and part.isascii() else None
+    year = int(v[:4]) if v[:4].isdigit() and v[:4].isascii() and v[:4] else None
+    ch = v[10:11]
+    sex = ("Flicka" if int(ch) % 2 == 0 else "Pojke") if ch.isdigit() and ch.isascii() else None
+    return (birth, year, sex)
+
+
+def _python_expand(v):
+    century = "19" if v[:1] > "2" else "20"
+    yy = v[:2]
+    birth_year = int(century + yy) if (century + yy).isdigit() else None
+    birth_text = f"{century}{yy}-{v[2:4]}-{v[4:6]}"
+    national_id = birth_text.replace("-", "") + v[-4:]
+    ok = len(birth_text) == 10 and birth_text[4] == "-" and birth_text[7] == "-" and birth_text.replace("-", "").isdigit()
+    birth = _python_date(birth_text, 10) if ok else None
+    return (national_id, birth_year, birth, 1 if birth is None else 0)
+
+
+def test_id_functions_match_plain_python_on_random_ids(spark):
+    import random
+
+    rng = random.Random(5)
+
+    def random_id():
+        y = rng.choice(["19", "20"]) + f"{rng.randrange(100):02d}"
+        m, d = f"{rng.randrange(0, 14):02d}", f"{rng.randrange(0, 33):02d}"
+        tail = rng.choice([f"{rng.randrange(10000):04d}", "TF12", "tf34", f"{rng.randrange(100):02d}"])
+        full = y + m + d + tail
+        return rng.choice([full, full[:8] + "-" + full[8:], full[2:], full[2:8] + "-" + full[8:], full[:6], ""])
+
+    values = [random_id() for _ in range(500)] + [None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    parts = df.select(
+        "i", ids.birth_date_from_id("v").alias("b"), ids.birth_year_from_id("v").alias("y"),
+        ids.sex_from_id("v").alias("s"),
+    ).collect()
+    assert {r.i: (r.b, r.y, r.s) for r in parts} == {i: _python_id_parts(v) for i, v in enumerate(values)}
+    short = [(i, v) for i, v in enumerate(values) if v]
+    expanded = ids.expand_short_id("v", AS_OF)
+    rows = spark.createDataFrame(short, "i int, v string").select(
+        "i", *[expanded[k].alias(k) for k in ("national_id", "birth_year", "birth_date", "is_id_error")]).collect()
+    assert {r.i: (r.national_id, r.birth_year, r.birth_date, r.is_id_error) for r in rows} == {
+        i: _python_expand(v) for i, v in short}
