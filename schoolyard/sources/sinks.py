@@ -72,21 +72,25 @@ def snapshot_tables(tables: Sequence[tuple[str, DataFrame]], target_dir: str, pr
 
 def write_jdbc(df: DataFrame, url: str, table: str, schema: str | None = None,
                properties: dict[str, str] | None = None,
-               rename_sql: str = "RENAME TABLE {staging} TO {name}") -> DataFrame:
+               rename_sql: str = "RENAME TABLE {staging} TO {name}",
+               max_connections: int = 16, batch_size: int = 10_000) -> DataFrame:
     """Replace a database table with ``df`` so readers never see a half-written table.
 
-    Executors load a staging table in parallel; then one transaction on the
-    driver's JDBC connection drops the old table and renames the staging
-    table into place. ``rename_sql`` is the database's rename statement with
-    ``{staging}`` (qualified) and ``{name}`` (unqualified) placeholders.
-    Returns the table read back over JDBC.
+    Executors load a staging table in parallel, over at most
+    ``max_connections`` connections (Spark merges partitions beyond that),
+    so a large table does not open one connection per partition against the
+    database. Then one transaction on the driver's JDBC connection drops the
+    old table and renames the staging table into place. ``rename_sql`` is the
+    database's rename statement with ``{staging}`` (qualified) and ``{name}``
+    (unqualified) placeholders. Returns the table read back over JDBC.
     """
     spark = df.sparkSession
     props = dict(properties or {})
     qualified = f"{schema}.{table}" if schema else table
     staging_name = f"{table}__staging"
     staging = f"{schema}.{staging_name}" if schema else staging_name
-    df.write.mode("overwrite").jdbc(url, staging, properties=props)
+    write_props = {"numPartitions": str(max_connections), "batchsize": str(batch_size), **props}
+    df.write.mode("overwrite").jdbc(url, staging, properties=write_props)
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
