@@ -14,13 +14,15 @@ from ..tables import table_location
 
 
 def admitted_students_stream(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, compact_after: int = 50) -> DataFrame:
     """Consume every admission event available now as a stream and return the admitted students.
 
     Progress and the change log live in the work folder, one location per
     event source, so a second run only reads events that arrived since, a
     run stopped part-way resumes where it stopped, and two sources never
-    share state.
+    share state. Once ``compact_after`` batches have arrived since the last
+    snapshot, the change log is folded into a new snapshot, so reading the
+    result does not grow with the stream's age.
     """
     path = table_location(source_dir, "admission_events")
     schema = spark.read.parquet(path).schema
@@ -31,4 +33,9 @@ def admitted_students_stream(spark: SparkSession, source_dir: str, settings: Set
         events, os.path.join(base, "changes"), os.path.join(base, "checkpoint"), settings
     )
     query.awaitTermination()
-    return stream_admissions.admitted_from_changes(spark, os.path.join(base, "changes"), settings)
+    changes, snapshots = os.path.join(base, "changes"), os.path.join(base, "snapshots")
+    last_batch = query.lastProgress["batchId"] if query.lastProgress else -1
+    _, covered = stream_admissions.latest_snapshot(spark, snapshots)
+    if last_batch - covered >= compact_after:
+        stream_admissions.compact_changes(spark, changes, snapshots)
+    return stream_admissions.admitted_from_changes(spark, changes, settings, snapshots)

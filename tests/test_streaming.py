@@ -48,3 +48,29 @@ def test_stream_job_keeps_sources_apart(spark, data_root):
     events = spark.read.parquet(os.path.join(larger, "admission_events.parquet"))
     assert row_bag(second.collect()) == row_bag(admissions.admitted_students(events).collect())
     assert row_bag(stream.admitted_students_stream(spark, small).collect()) == row_bag(first.collect())
+
+
+def test_compacted_log_gives_the_same_result(spark, data_root, tmp_path):
+    events = spark.read.parquet(os.path.join(data_root, "sf0.01", "admission_events.parquet"))
+    inbox, changes = str(tmp_path / "inbox"), str(tmp_path / "changes")
+    checkpoint, snapshots = str(tmp_path / "checkpoint"), str(tmp_path / "snapshots")
+    early = F.col("handelsedatum") < "2026-01-01"
+    events.where(early).repartition(3).write.parquet(inbox)
+    stream_admissions.start_admitted_stream(
+        stream_admissions.read_event_stream(spark, inbox, events.schema, max_files_per_trigger=1), changes, checkpoint
+    ).awaitTermination()
+    upto = stream_admissions.compact_changes(spark, changes, snapshots)
+    assert upto >= 2
+    assert stream_admissions.latest_snapshot(spark, snapshots)[1] == upto
+    # A snapshot folder without its success marker (a cut-off write) is ignored.
+    os.makedirs(os.path.join(snapshots, f"upto={upto + 100}"))
+    assert stream_admissions.latest_snapshot(spark, snapshots)[1] == upto
+    got = stream_admissions.admitted_from_changes(spark, changes, snapshot_dir=snapshots)
+    assert row_bag(got.collect()) == row_bag(admissions.admitted_students(events.where(early)).collect())
+    # Later events arrive after the compaction and are read from the log on top of the snapshot.
+    events.where(~early).repartition(2).write.mode("append").parquet(inbox)
+    stream_admissions.start_admitted_stream(
+        stream_admissions.read_event_stream(spark, inbox, events.schema, max_files_per_trigger=1), changes, checkpoint
+    ).awaitTermination()
+    got = stream_admissions.admitted_from_changes(spark, changes, snapshot_dir=snapshots)
+    assert row_bag(got.collect()) == row_bag(admissions.admitted_students(events).collect())
