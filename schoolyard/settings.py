@@ -50,9 +50,8 @@ class Settings:
     core_subjects: tuple[str, ...] = ("SV", "EN", "MA")
     # Open validity intervals are shown with this end date.
     open_end_sentinel: dt.date = dt.date(3999, 1, 1)
-    # Relative standard deviation for approximate distinct counts (65,536 registers per group:
-    # a hash collision in a group of a few dozen students stays rare).
-    approx_rsd: float = 0.005
+    # Relative standard deviation for approximate distinct counts (16,384 registers per group).
+    approx_rsd: float = 0.01
 
 
 DEFAULT = Settings()
