@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolyard.llm import quality_rules
+from schoolyard.llm import jaccard_join, line_dedup, quality_rules
 from schoolyard.tables import read_table
 
 
@@ -19,3 +19,14 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", *[f"quality.{c}" for c in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
             "failed_rules")])
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with later copies of three-line windows removed, and how many lines went."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's set size and the group of near duplicates it belongs to."""
+    return jaccard_join.near_duplicates(read_table(spark, source_dir, "documents").select("doc_id", "text"))
