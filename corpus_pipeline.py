@@ -9,8 +9,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from schoolyard.llm import quality_rules
+from schoolyard.llm import decontamination, jaccard_join, line_dedup, packing, quality_rules, scratch
 from schoolyard.session import table_path
 from schoolyard.tables import read_table
 
@@ -20,8 +21,38 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     return quality_rules.keep_good(docs)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents without passages that stand in an earlier one; those left without text go."""
+    cut = line_dedup.remove_repeated_lines(docs)
+    changed = F.col("n_removed") > 0
+    return (cut.filter(~changed | (quality_rules.words_of(F.col("text"))[0].isNotNull()))
+            .withColumn("n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
+            .select(docs.columns))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Of every group of near duplicates, the document with the smallest id."""
+    groups = jaccard_join.near_duplicates(docs.select("doc_id", "text"))
+    others = groups.filter("doc_id > component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents that hold no notable share of the benchmark's passages."""
+    return decontamination.drop_contaminated(docs, read_table(spark, source_dir, "benchmark"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The place of every document in a training sequence."""
+    return packing.pack_texts(docs)
+
+
 STAGES = [
     ("quality rules", drop_low_quality),
+    ("line dedup", drop_repeated_lines),
+    ("near duplicates", keep_one_of_each_group),
+    ("benchmark decontamination", drop_benchmark_text),
+    ("packing", pack_sequences),
 ]
 
 
@@ -33,4 +64,5 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
         path = f"{base}/{number}"
         stage(spark, docs, source_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        scratch.clear(spark)
     return docs

@@ -7,8 +7,9 @@ counts and digests derived from what its operator returns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from schoolyard.llm import jaccard_join, line_dedup, quality_rules
+from schoolyard.llm import decontamination, jaccard_join, line_dedup, packing, quality_rules
 from schoolyard.tables import read_table
 
 
@@ -30,3 +31,19 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's set size and the group of near duplicates it belongs to."""
     return jaccard_join.near_duplicates(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and a digest of the items found in it."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, read_table(spark, source_dir, "benchmark"), keep=["doc_id"])
+    items = F.col("contamination.items")
+    return found.select(
+        "doc_id", "contamination.n_words", "contamination.n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contamination.contaminated")
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in a training sequence."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "source")
+    return packing.pack_texts(docs)
