@@ -25,7 +25,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
     """Documents without passages that stand in an earlier one; those left without text go."""
     cut = line_dedup.remove_repeated_lines(docs)
     changed = F.col("n_removed") > 0
-    return (cut.filter(~changed | (quality_rules.words_of(F.col("text"))[0].isNotNull()))
+    return (cut.filter(~changed | (F.size(quality_rules.words_of(F.col("text"))) > 0))
             .withColumn("n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(docs.columns))
 
