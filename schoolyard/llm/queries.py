@@ -6,12 +6,23 @@ counts and digests derived from what its operator returns.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolyard.llm import decontamination, jaccard_join, line_dedup, packing, quality_rules
+from schoolyard.llm import decontamination, jaccard_join, line_dedup, packing, quality_rules, url_reputation, warc
+from schoolyard.session import table_path
 from schoolyard.tables import read_table
 
+# Site rules that come before any reputation.
+URL_RULES = (
+    url_reputation.UrlRule("block", "net"),
+    url_reputation.UrlRule("allow", "example.net", "/en/"),
+    url_reputation.UrlRule("block", "example.com", "/de/"),
+    url_reputation.UrlRule("allow", "org", "/fr/"),
+)
+
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
@@ -47,3 +58,19 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every document, or piece of a long one, in a training sequence."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "source")
     return packing.pack_texts(docs)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back: payload size, digest and record type."""
+    folder = table_path(spark, "archives", uuid.uuid4().hex)
+    warc.write_archives(read_table(spark, source_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's address is allowed. A page labelled low in quality or toxic counts as bad."""
+    labels = read_table(spark, source_dir, "labels")
+    outcomes = labels.select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad"))
+    return url_reputation.judge(read_table(spark, source_dir, "pages").select("page_id", "url"), outcomes, URL_RULES)
