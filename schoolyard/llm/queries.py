@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolyard.llm import decontamination, jaccard_join, line_dedup, packing, quality_rules, url_reputation, warc
+from schoolyard.llm import decontamination, jaccard_join, line_dedup, packing, quality_rules, scratch, token_rollup, url_reputation, warc
 from schoolyard.session import table_path
 from schoolyard.tables import read_table
 
@@ -23,6 +23,9 @@ URL_RULES = (
     url_reputation.UrlRule("allow", "org", "/fr/"),
 )
 
+# Vocabularies whose totals are kept side by side.
+TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
+
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
@@ -74,3 +77,24 @@ def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     outcomes = labels.select(
         F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad"))
     return url_reputation.judge(read_table(spark, source_dir, "pages").select("page_id", "url"), outcomes, URL_RULES)
+
+
+def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens per source, language and tokenizer version.
+
+    All documents are added for each tokenizer, then exact copies of an earlier text are
+    withdrawn. The ``_added`` columns are therefore the whole table's totals, ``docs`` and
+    ``tokens`` those of its distinct texts.
+    """
+    folder = table_path(spark, "token_totals", uuid.uuid4().hex)
+    docs = read_table(spark, source_dir, "documents")
+    for tokenizer in TOKENIZERS:
+        counted = token_rollup.count_tokens(docs.select("doc_id", "source", "lang", "text"), tokenizer)
+        token_rollup.commit(counted, folder, tokenizer)
+    texts = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    first = scratch.store(texts.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    copies = texts.join(first, ["a", "b"]).filter("doc_id > first").select(
+        "doc_id", F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("lang"),
+        F.explode(F.array(*map(F.lit, TOKENIZERS))).alias("tokenizer"), F.lit(None).cast("long").alias("tokens"))
+    token_rollup.commit(copies, folder, "copies")
+    return token_rollup.totals(spark, folder)
