@@ -18,11 +18,15 @@ cannot miss).
 Large groups never form pairs of all their members:
 
 - documents with equal sets are one class, represented by its smallest id;
-- a signature of at most ``SMALL_BUCKET`` classes gives its few pairs;
-- in larger buckets only classes with several such signatures matter, because a
-  similar pair shares several. They are gathered into clusters. A cluster is
-  first compared with its most typical members, which joins most of it. The
-  members still apart are then compared with the whole cluster, block by block.
+- the classes that share a signature are compared at once, if there are at most
+  ``SMALL_BUCKET``;
+- of larger buckets only classes with several such signatures matter, because a similar
+  pair shares several. Most of these just hold the same common passages. They sign again,
+  now with the rarest quarter of their shingles: similar sets must share one of those,
+  and texts that only have a passage in common do not;
+- what still meets in large buckets are large groups of near copies. Such a cluster is
+  first compared with its most typical members, which joins most of it. The members still
+  apart are then compared with the whole cluster, block by block.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -48,10 +53,13 @@ SMALL_BUCKET = 32
 # Two similar sets share at least so many signatures (fewer with a chance below 1e-8).
 MIN_SHARED = 3
 
-# Comparisons run in groups of at most about so many documents on either side.
+# Comparisons run in groups of about so many documents on either side.
 BLOCK_QUERIES = 256
 BLOCK_MEMBERS = 2048
 
+# A document's part in a comparison group: its set is looked up, looks others up, or both.
+QUERY, MEMBER = 1, 2
+
 
 def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, sorted, and where each text's begin.
@@ -117,20 +125,37 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["key", "n_shingles", "set1", "set2", "signatures"])
 
 
-def _links(table: pa.Table) -> pa.Table:
-    """Similar pairs between a group's queries and its members, from their texts."""
-    keys = table.column("key").to_numpy()
-    asks = table.column("query").to_numpy()
+def _sets(texts: pa.ChunkedArray) -> list[np.ndarray]:
+    """The shingle set of each text."""
     sets: list[np.ndarray] = []
-    for _, words in blocks(table.column("text"), WHITE_SPACE):
+    for _, words in blocks(texts, WHITE_SPACE):
         shingles, first = shingle_sets(words)
         sets += [shingles[a:b] for a, b in zip(first[:-1], first[1:])]
-    queries, members = np.flatnonzero(asks), np.flatnonzero(~asks)
+    return sets
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = _sets(batch.column("text"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch.column("key").to_numpy(), [len(x) for x in sets])),
+             pa.array(np.concatenate(sets).view(np.int64))], ["key", "signature"])
+
+
+def _links(table: pa.Table) -> pa.Table:
+    """Similar pairs between a group's queries and members, from their texts.
+
+    Returns just enough of them to join whatever all of them would join.
+    """
+    keys, role = table.column("key").to_numpy(), table.column("role").to_numpy()
+    sets = _sets(table.column("text"))
+    queries, members = np.flatnonzero(role & QUERY), np.flatnonzero(role & MEMBER)
     sizes = np.array([len(sets[q]) for q in queries])
     owner = np.repeat(np.arange(len(queries)), sizes)
     features = np.concatenate([sets[q] for q in queries]) if len(queries) else np.empty(0, np.uint64)
     order = np.argsort(features)
     features, owner = features[order], owner[order]
+    joined = np.arange(len(queries))
     a, b = [], []
     for m in members:
         low = np.searchsorted(features, sets[m], "left")
@@ -140,39 +165,58 @@ def _links(table: pa.Table) -> pa.Table:
             continue
         at = np.repeat(low - np.append(0, np.cumsum(runs)[:-1]), runs) + np.arange(runs.sum())
         common = np.bincount(owner[at], minlength=len(queries))
-        linked = 100 * common >= MIN_PERCENT * (sizes + len(sets[m]) - common)
-        found = queries[linked & (keys[queries] != keys[m])]
-        a.append(keys[found])
-        b.append(np.full(len(found), keys[m]))
-    return pa.table({"a": np.concatenate(a) if a else keys[:0], "b": np.concatenate(b) if b else keys[:0]})
+        found = np.flatnonzero(100 * common >= MIN_PERCENT * (sizes + len(sets[m]) - common))
+        # One link into each part that earlier links have not joined yet.
+        parts, firsts = np.unique(joined[found], return_index=True)
+        if len(parts) > 1:
+            joined[np.isin(joined, parts)] = parts[0]
+        a.append(keys[queries[found[firsts]]])
+        b.append(np.full(len(parts), keys[m]))
+    links = pa.table({"a": np.concatenate(a) if a else keys[:0], "b": np.concatenate(b) if b else keys[:0]})
+    return links.filter(pc.not_equal(links["a"], links["b"]))
 
 
 def _compare(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) within groups of (group, key, query)."""
+    """Links (a, b) within groups of (group, key, role)."""
     return groups.join(texts, "key").groupBy("group").applyInArrow(_links, "a long, b long")
 
 
-def _pair_groups(shared: DataFrame) -> DataFrame:
-    """Comparison groups for the classes that meet in small buckets."""
-    buckets = (shared.filter(F.col("n") <= SMALL_BUCKET).groupBy("signature")
-               .agg(F.sort_array(F.collect_list("key")).alias("keys")).select("keys").distinct())
-    pairs = store(buckets.select(F.explode(F.flatten(F.transform("keys", lambda x, i: F.transform(
-        F.slice("keys", i + 2, F.size("keys")), lambda y: F.struct(x.alias("a"), y.alias("b")))))).alias("p"))
-        .select("p.*").distinct())
-    count = pairs.count() // BLOCK_MEMBERS + 1
-    pairs = pairs.withColumn("group", F.pmod(F.xxhash64("a"), F.lit(count * 8)))
-    return (pairs.select("group", F.col("a").alias("key"), F.lit(True).alias("query"))
-            .unionByName(pairs.select("group", F.col("b").alias("key"), F.lit(False).alias("query"))).distinct())
+def _shared(signed: DataFrame) -> DataFrame:
+    """The (signature, key) rows whose signature several keys have, with their number ``n``."""
+    return store(signed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("signature"))).filter("n > 1"))
+
+
+def _small_groups(shared: DataFrame) -> DataFrame:
+    """Comparison groups for the classes that meet in small buckets.
+
+    A bucket is known by its smallest member. Similar documents share many buckets, most
+    with the same smallest member, so each document goes to few groups.
+    """
+    small = shared.filter(F.col("n") <= SMALL_BUCKET).select("signature", "key")
+    heads = small.groupBy("signature").agg(F.min("key").alias("head"))
+    rows = store(small.join(heads, "signature").select("head", "key").distinct())
+    group = F.pmod(F.xxhash64("head"), F.lit(rows.count() // BLOCK_QUERIES + 1))
+    return rows.select(group.alias("group"), "key", F.lit(QUERY | MEMBER).alias("role")).distinct()
+
+
+def _rarest_shingles(texts: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """(signature, key): each set's rarest shingles, so many that similar sets must share one."""
+    shingles = store(texts.select("key", "text").mapInArrow(_shingles, "key long, signature long"))
+    counts = shingles.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
+    ordered = shingles.join(counts, "signature").groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("n", "signature"))).alias("s"))
+    size = F.size("s")
+    return ordered.select("key", F.explode(F.slice("s", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)).alias("s")).select(
+        "s.signature", "key")
 
 
 def _clusters(shared: DataFrame) -> DataFrame:
-    """(key, cluster, n): classes with several large buckets, gathered by the buckets they share."""
+    """(key, cluster, n): the classes that meet in large buckets, gathered by these; ``n`` is how many they have."""
     large = shared.filter(F.col("n") > SMALL_BUCKET).select("signature", "key")
-    often = large.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_SHARED)
-    large = store(large.join(often, "key"))
     heads = large.groupBy("signature").agg(F.min("key").alias("head"))
     gathered = components(large.join(heads, "signature").select(F.col("key").alias("a"), F.col("head").alias("b")))
-    return store(large.select("key", "n").distinct().join(gathered.toDF("key", "cluster"), "key"))
+    often = large.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    return store(often.join(gathered.toDF("key", "cluster"), "key"))
 
 
 def _cluster_groups(clusters: DataFrame, queries: DataFrame) -> DataFrame:
@@ -182,10 +226,10 @@ def _cluster_groups(clusters: DataFrame, queries: DataFrame) -> DataFrame:
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     part = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
     members = clusters.join(sizes, "cluster").select(
-        "cluster", "key", F.lit(False).alias("query"), part("n_parts").alias("part"), every("n_asked").alias("asked"))
+        "cluster", "key", F.lit(MEMBER).alias("role"), part("n_parts").alias("part"), every("n_asked").alias("asked"))
     asking = queries.join(sizes, "cluster").select(
-        "cluster", "key", F.lit(True).alias("query"), every("n_parts").alias("part"), part("n_asked").alias("asked"))
-    return members.unionByName(asking).select(F.xxhash64("cluster", "part", "asked").alias("group"), "key", "query")
+        "cluster", "key", F.lit(QUERY).alias("role"), every("n_parts").alias("part"), part("n_asked").alias("asked"))
+    return members.unionByName(asking).select(F.xxhash64("cluster", "part", "asked").alias("group"), "key", "role")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -203,11 +247,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.min("key").alias("head"), F.count(F.lit(1)).alias("copies")))
 
     signed = profiles.select("key", "signatures").join(classes.select(F.col("head").alias("key")), "key", "left_semi")
-    buckets = signed.select("key", F.explode("signatures").alias("signature"))
-    shared = store(buckets.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("signature"))).filter("n > 1"))
+    shared = _shared(signed.select("key", F.explode("signatures").alias("signature")))
     texts = store(rows.join(shared.select("key").distinct(), "key", "left_semi"))
+    links = store(_compare(_small_groups(shared), texts))
+
+    often = shared.filter(F.col("n") > SMALL_BUCKET).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    often = often.filter(F.col("n") >= MIN_SHARED).select("key")
+    shared = _shared(_rarest_shingles(texts.join(often, "key", "left_semi")))
+    links = store(links.unionByName(_compare(_small_groups(shared), texts)))
 
-    links = store(_compare(_pair_groups(shared), texts))
     clusters = _clusters(shared)
     if not clusters.isEmpty():
         typical = Window.partitionBy("cluster").orderBy(F.desc("n"), "key")
