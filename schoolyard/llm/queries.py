@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolyard.llm import decontamination, jaccard_join, line_dedup, packing, quality_rules, scratch, token_rollup, url_reputation, warc
+from schoolyard.llm import decontamination, html_text, jaccard_join, line_dedup, packing, quality_rules, scratch, token_rollup, url_reputation, warc
 from schoolyard.session import table_path
 from schoolyard.tables import read_table
 
@@ -98,3 +98,9 @@ def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         F.explode(F.array(*map(F.lit, TOKENIZERS))).alias("tokenizer"), F.lit(None).cast("long").alias("tokens"))
     token_rollup.commit(copies, folder, "copies")
     return token_rollup.totals(spark, folder)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return html_text.extract_text(read_table(spark, source_dir, "pages"), keep=["page_id", "url"]).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
