@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolyard.llm import decontamination, html_text, jaccard_join, line_dedup, packing, quality_rules, scratch, token_rollup, url_reputation, warc
+from schoolyard.llm import decontamination, html_text, jaccard_join, line_dedup, packing, quality_rules, scratch, substring_dedup, token_rollup, url_reputation, warc
 from schoolyard.session import table_path
 from schoolyard.tables import read_table
 
@@ -104,3 +104,10 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     return html_text.extract_text(read_table(spark, source_dir, "pages"), keep=["page_id", "url"]).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What exact substring deduplication removes from every document, and a digest of the rest."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_strings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

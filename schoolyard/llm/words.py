@@ -111,8 +111,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string())
-    if column.null_count:
-        column = column.fill_null("")
+    return bytes_of(column.fill_null("") if column.null_count else column)
+
+
+def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of a string or binary column without NULLs."""
+    if pa.types.is_binary(column.type):
+        column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
