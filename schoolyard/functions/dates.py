@@ -34,11 +34,6 @@ def academic_year_start(as_of: dt.date) -> dt.date:
     return dt.date(as_of.year if as_of.month >= 7 else as_of.year - 1, 7, 1)
 
 
-def academic_year_start_col(d: ColumnOrName) -> Column:
-    c = _col(d)
-    return F.make_date(F.year(c) - (F.month(c) <= 6).cast("int"), F.lit(7), F.lit(1))
-
-
 def parse_event_time(c: ColumnOrName) -> Column:
     """Local timestamp from ``yyyy-MM-ddTHH:mm:ss`` or ``yyyy-MM-dd`` (midnight); else NULL."""
     s = _col(c)

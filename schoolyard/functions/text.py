@@ -31,11 +31,6 @@ def folded_in(c: ColumnOrName, literals) -> Column:
     return fold(c).isin([v.rstrip(" ").lower() for v in literals])
 
 
-def is_blank(c: ColumnOrName) -> Column:
-    """True for an empty or all-space text, NULL for NULL."""
-    return F.rtrim(_col(c)) == ""
-
-
 def bounded_string(c: ColumnOrName, n: int) -> Column:
     """Cast to text and keep the first ``n`` characters, as a bounded text type would."""
     return F.substring(_col(c).cast("string"), 1, n)

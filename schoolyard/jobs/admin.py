@@ -108,10 +108,20 @@ def legacy_admin_roster(spark: SparkSession, source_dir: str, settings: Settings
 
 def dim_student_admin_frame(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
     return admin.dim_student_admin(
-        admin.admin_roster(admin_rows(t), settings), admissions.admitted_students(t.admission_events, settings)
+        admin.admin_roster(admin_rows(t), settings),
+        admissions.admitted_students(t.admission_events, settings, numbered=False),
     )
 
 
+def student_admin_rows_frame(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
+    """The dimension's rows before numbering, one student per national id, for counting."""
+    rows = admin.student_admin_rows(
+        admin.admin_roster(admin_rows(t), settings),
+        admissions.admitted_students(t.admission_events, settings, numbered=False),
+    )
+    return rows.withColumnRenamed("national_id", "student_id")
+
+
 def dim_student_admin(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Publish the student-admin dimension, replacing the stored table; return it as stored."""
     built = dim_student_admin_frame(Tables(spark, source_dir), settings)
@@ -122,7 +132,8 @@ def legacy_dim_student_admin(spark: SparkSession, source_dir: str, settings: Set
     """Old student-admin dimension: admin roster plus legacy admitted students, dense ids over both."""
     t = Tables(spark, source_dir)
     return admin.dim_student_admin(
-        admin.admin_roster(admin_rows(t), settings), admissions.legacy_admitted_students(t.admission_events, settings)
+        admin.admin_roster(admin_rows(t), settings),
+        admissions.legacy_admitted_students(t.admission_events, settings, numbered=False),
     )
 
 

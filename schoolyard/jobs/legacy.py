@@ -8,87 +8,7 @@ from ..plans import admissions, legacy, schools
 from ..settings import DEFAULT, Settings
 from ..sources import landed_files
 from ..tables import Tables
-from .roster import LEGACY_DIM_SCHOOL_SQL
-from .sql_parts import ADMISSION_EVENTS_CTE, AS_OF, admitted_select, age, age_band, fold, title_case
-
-# Reference statements over the landed old student export, registered as a
-# view named ``legacy_student_rows`` (the landed table).
-
-_CENTURY = "case when substring(socialnumber, 1, 1) > '2' then '19' else '20' end"
-_BIRTH_TEXT = (
-    f"{_CENTURY} || substring(socialnumber, 1, 2) || '-' || substring(socialnumber, 3, 2) || '-' "
-    "|| substring(socialnumber, 5, 2)"
-)
-_BIRTH_YEAR = (
-    f"case when regexp_full_match({_CENTURY} || substring(socialnumber, 1, 2), '[0-9]+') "
-    f"then cast({_CENTURY} || substring(socialnumber, 1, 2) as int) end"
-)
-_SCHOOL_TYPE = (
-    f"case {fold('schooltype')} when 'gr11' then 'Grundskola' when 'gran' then 'Grundskola anpassad' "
-    "when 'gy11' then 'Gymnasieskola' when 'gy25' then 'Gymnasieskola' end"
-)
-
-EXPAND_SHORT_IDS_SQL = f"""
-with e as (
-    select source_path, line_no, socialnumber,
-        concat(replace({_BIRTH_TEXT}, '-', ''), right(socialnumber, 4)) as national_id, {_BIRTH_YEAR} as birth_year,
-        case when regexp_full_match({_BIRTH_TEXT}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-             then try_cast({_BIRTH_TEXT} as date) end as birth_date
-    from legacy_student_rows
-)
-select *, case when birth_date is null then 1 else 0 end as is_id_error from e"""
-
-_BIRTH_DATE = (
-    f"case when regexp_full_match({_BIRTH_TEXT}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') then try_cast({_BIRTH_TEXT} as date) end"
-)
-_YEAR_LEVEL = (
-    f"case when {fold('schooltype')} in ('gy11', 'gy25') then 'G ' || year when {fold('year')} = 'f' then 'FK' "
-    f"when year = '' and {fold('schooltype')} = 'bo' then 'F' else year end"
-)
-
-LEGACY_STUDENTS_SQL = f"""with schools as ({LEGACY_DIM_SCHOOL_SQL}),
-r as (
-    select r.*, {_BIRTH_DATE} as birth_date, {_BIRTH_YEAR} as birth_year, {_YEAR_LEVEL} as year_level,
-        s.is_municipal as school_municipal
-    from legacy_student_rows r left join schools s on s.org_id = r.orgid
-)
-select id as student_id, concat(replace({_BIRTH_TEXT}, '-', ''), right(socialnumber, 4)) as national_id,
-    orgid as org_id, case when startdate = '' then null else try_cast(startdate as date) end as start_date,
-    case when enddate = '' then DATE '3999-01-01' else try_cast(enddate as date) end as end_date,
-    birth_date, birth_year,
-    case when {fold('sex')} = 'f' then 'Flicka' when {fold('sex')} = 'p' then 'Pojke' end as sex,
-    {age('birth_date')} as age, {age_band(age('birth_date'))} as age_band,
-    case when birth_year >= 2020 then 'Förskola' else {_SCHOOL_TYPE} end as stage,
-    case when {fold('schooltype')} = 'bo' then 'Förskola' else {_SCHOOL_TYPE} end as school_type,
-    schooltype as school_type_code, schoolname as school_name, year_level, class as class_name,
-    leisureschool as is_after_school, {title_case('city')} as locality, pocode as postcode,
-    case when birth_date is null then 1 else 0 end as is_id_error,
-    case when active = '1' and coalesce(class, '') <> '' then 1 else 0 end as is_active,
-    case when substring(pocode, 1, 3) = '475' then 1
-         when coalesce(rtrim(pocode), '') = '' then -1
-         when rtrim(pocode) in ('430 90', '430 92', '430 93', '430 94', '430 95', '430 96', '430 97') then 1
-         else 0 end as is_resident,
-    case when school_municipal = 1 and {fold('schooltype')} in ('gr11', 'gran') and year_level = '' then 0
-         else school_municipal end as is_municipal,
-    {AS_OF} as updated_on
-from r where {age('birth_date')} < 25"""
-
-LEGACY_DIM_STUDENT_SQL = f"""with {ADMISSION_EVENTS_CTE},
-legacy as ({LEGACY_STUDENTS_SQL}),
-admitted as ({admitted_select("rid", "form_label", False)})
-select student_id, national_id, org_id, birth_year, sex, age, stage, school_type, school_name, year_level,
-    class_name, locality, is_active, is_resident, is_municipal, updated_on
-from legacy
-union all
-select cast(student_id as varchar), cast(null as varchar), school_id, birth_year, sex, age, 'Gymnasieskola',
-    school_form, school_name, year_level, class_name, locality, is_active, is_resident, is_municipal, updated_on
-from admitted"""
-
-SCHOOL_STAGE_SQL = f"""
-select source_path, line_no, {_BIRTH_YEAR} as birth_year, schooltype,
-    case when {_BIRTH_YEAR} >= 2020 then 'Förskola' else {_SCHOOL_TYPE} end as stage,
-    case when {fold('schooltype')} = 'bo' then 'Förskola' else {_SCHOOL_TYPE} end as school_type
-from legacy_student_rows"""
+
 
 
 def legacy_rows(t: Tables) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ..plans import measures
 from ..settings import DEFAULT, Settings
 from ..tables import Tables
-from .admin import dim_student_admin_frame
-from .grades import FACT_GRADE_SQL, fact_grade_frame
+from .admin import student_admin_rows_frame
+from .grades import fact_grade_frame
 
-# Reference statements of the measures. Those over the student-admin dimension
-# read it as a view named ``dim_student_admin``; those over the grade fact
-# rebuild it from the raw tables with its own reference statement.
+# Reference statements of the measures over the student-admin dimension, which
+# they read as a view named ``dim_student_admin``.
 
 
 def _dim_count(name: str, cond: str) -> str:
@@ -25,65 +24,25 @@ KPI_MUNICIPAL_STUDENTS_SQL = _dim_count("municipal_students", "is_municipal = 1"
 KPI_BOUGHT_PLACES_SQL = _dim_count("bought_places", "is_resident = 1 and is_municipal = 0")
 KPI_SOLD_PLACES_SQL = _dim_count("sold_places", "is_resident = 0 and is_municipal = 1")
 
-KPI_FAILING_STUDENTS_SQL = f"""with fact_grade as ({FACT_GRADE_SQL})
-select term_label, subject, count(distinct case when is_fail = 1 then student_id end) as failing_students
-from fact_grade group by term_label, subject"""
-
-KPI_SUBJECT_PASS_RATE_SQL = f"""with fact_grade as ({FACT_GRADE_SQL}),
-c as (
-    select term_label, subject, count(distinct student_id) as students,
-        count(distinct case when is_pass = 1 then student_id end) as passing_students
-    from fact_grade group by term_label, subject
-)
-select *, case when students = 0 then null else passing_students / students end as pass_rate from c"""
-
-KPI_SUBJECT_PASS_RATE_BY_SCHOOL_SQL = f"""with fact_grade as ({FACT_GRADE_SQL}),
-c as (
-    select school_id, term_label, subject, count(distinct student_id) as students,
-        count(distinct case when is_pass = 1 then student_id end) as passing_students
-    from fact_grade group by school_id, term_label, subject
-)
-select *, case when students = 0 then null else passing_students / students end as pass_rate from c"""
-
-KPI_ALL_SUBJECTS_PASS_RATE_SQL = f"""with fact_grade as ({FACT_GRADE_SQL}),
-s as (
-    select term_label, student_id, min(is_pass) as all_pass
-    from fact_grade where student_id is not null group by term_label, student_id
-),
-c as (select term_label, count(*) as students, count(case when all_pass = 1 then 1 end) as all_pass_students
-      from s group by term_label)
-select *, all_pass_students / students as pass_rate from c"""
-
-KPI_CORE_SUBJECTS_PASS_RATE_SQL = f"""with fact_grade as ({FACT_GRADE_SQL}),
-s as (
-    select term_label, student_id, count(distinct case when is_core = 1 then subject_code end) as core_subjects,
-        max(case when is_core = 1 and is_fail = 1 then 1 else 0 end) as core_fail
-    from fact_grade where student_id is not null group by term_label, student_id
-),
-c as (select term_label, count(*) as students,
-          count(case when core_subjects >= 3 and core_fail = 0 then 1 end) as core_pass_students
-      from s group by term_label)
-select *, core_pass_students / students as pass_rate from c"""
-
 
 def kpi_resident_students(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Students living in the home municipality, per school form."""
-    return measures.kpi_resident_students(dim_student_admin_frame(Tables(spark, source_dir), settings))
+    return measures.kpi_resident_students(student_admin_rows_frame(Tables(spark, source_dir), settings))
 
 
 def kpi_municipal_students(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Students in schools the home municipality runs, per school form."""
-    return measures.kpi_municipal_students(dim_student_admin_frame(Tables(spark, source_dir), settings))
+    return measures.kpi_municipal_students(student_admin_rows_frame(Tables(spark, source_dir), settings))
 
 
 def kpi_bought_places(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Resident students in schools the municipality does not run, per school form."""
-    return measures.kpi_bought_places(dim_student_admin_frame(Tables(spark, source_dir), settings))
+    return measures.kpi_bought_places(student_admin_rows_frame(Tables(spark, source_dir), settings))
 
 
 def kpi_sold_places(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Non-resident students in the municipality's schools, per school form."""
-    return measures.kpi_sold_places(dim_student_admin_frame(Tables(spark, source_dir), settings))
+    return measures.kpi_sold_places(student_admin_rows_frame(Tables(spark, source_dir), settings))
 
 
 def kpi_failing_students(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:

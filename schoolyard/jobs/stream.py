@@ -27,10 +27,13 @@ def admitted_students_stream(spark: SparkSession, source_dir: str, settings: Set
     path = table_location(source_dir, "admission_events")
     schema = spark.read.parquet(path).schema
     events = stream_admissions.read_event_stream(spark, path, schema, max_files_per_trigger)
-    source_key = hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:16]
+    # The full address as Spark resolves it, so it does not depend on the working directory.
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    address = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    source_key = hashlib.sha1(address.encode("utf-8")).hexdigest()[:16]
     base = table_path(spark, "stream", f"admitted_students_{source_key}")
     query = stream_admissions.start_admitted_stream(
-        events, os.path.join(base, "changes"), os.path.join(base, "checkpoint"), settings
+        events, os.path.join(base, "changes"), os.path.join(base, "checkpoint")
     )
     query.awaitTermination()
     changes, snapshots = os.path.join(base, "changes"), os.path.join(base, "snapshots")

@@ -1,11 +1,10 @@
 """DataFrame-to-DataFrame operators shared by the models.
 
 - :mod:`.ranking`: top-1 per key by partial aggregation; global dense ids.
-- :mod:`.joins`: exists flags, anti-join against later events, lookups.
+- :mod:`.joins`: exists flags.
 - :mod:`.aggregates`: two-level distinct counts, sorted text lists, ratios.
-- :mod:`.unions`: stacking differently shaped sources under one schema.
 """
 
-from . import aggregates, joins, ranking, unions
+from . import aggregates, joins, ranking
 
-__all__ = ["aggregates", "joins", "ranking", "unions"]
+__all__ = ["aggregates", "joins", "ranking"]

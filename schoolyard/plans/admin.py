@@ -90,12 +90,8 @@ def legacy_admin_roster(rows: DataFrame, settings: Settings = DEFAULT) -> DataFr
     return _finish(kept, settings, truncate=False).select(*ROSTER_COLUMNS)
 
 
-def dim_student_admin(roster: DataFrame, admitted: DataFrame) -> DataFrame:
-    """Admin roster plus admitted students, national ids replaced by a dense number over both.
-
-    One person in both sources gets two rows with one id; admission rows
-    have no update day.
-    """
+def student_admin_rows(roster: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Admin roster plus admitted students, with national ids. Admission rows have no update day."""
     first = roster.select(
         "national_id", "cohort", "school_form", "school_name", "class_name", "locality", "sex",
         "is_resident", "is_municipal", "updated_on",
@@ -104,6 +100,13 @@ def dim_student_admin(roster: DataFrame, admitted: DataFrame) -> DataFrame:
         "national_id", F.col("birth_year").alias("cohort"), "school_form", "school_name", "class_name",
         "locality", "sex", "is_resident", "is_municipal", F.lit(None).cast("date").alias("updated_on"),
     )
-    stacked = first.unionByName(second)
-    numbered = ranking.with_dense_id(stacked, "national_id", "student_id")
+    return first.unionByName(second)
+
+
+def dim_student_admin(roster: DataFrame, admitted: DataFrame) -> DataFrame:
+    """The student-admin rows, national ids replaced by a dense number over both sources.
+
+    One person in both sources gets two rows with one id.
+    """
+    numbered = ranking.with_dense_id(student_admin_rows(roster, admitted), "national_id", "student_id")
     return numbered.select(F.col("student_id").cast("long").alias("student_id"), *DIM_COLUMNS[1:])

@@ -37,8 +37,8 @@ LEGACY_ADMITTED_COLUMNS = [c for c in ADMITTED_COLUMNS if c not in ("is_latest",
 _ADMISSION_FIELDS = ["ts", "sourceordinal", "namn", "cs_nkod", "arskurs", "studievagkod", "postnummer", "ort", "form_label"]
 
 
-def prepare_events(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Admissions and exits after the cutoff with a parsed time, one row per event."""
+def prepare_events(events: DataFrame) -> DataFrame:
+    """Admissions and exits with a parsed time, one row per event."""
     ts = dates.parse_event_time("handelsedatum")
     forms = aggregates.sorted_string_list(F.col("elev.skola.skolformer"))
     prepared = events.select(
@@ -57,9 +57,16 @@ def prepare_events(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame
         F.when(forms == "GY, GYAN", F.lit("Gymnasieskola anpassad")).otherwise(F.lit("Gymnasieskola")).alias("form_label"),
     )
     relevant = F.col("event_type").isin(ADMITTED.lower(), *[t.lower() for t in EXIT_TYPES])
-    return prepared.where(
-        relevant & F.col("personnummer").isNotNull() & (F.to_date("ts") > F.lit(settings.admission_cutoff))
-    )
+    return prepared.where(relevant & F.col("personnummer").isNotNull() & F.col("ts").isNotNull())
+
+
+def after_cutoff(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Raw events that can lie after the admission cutoff.
+
+    ISO times sort as text, so this filter reaches the Parquet scan and skips row groups.
+    Times written otherwise cannot be parsed and count for nothing.
+    """
+    return events.where(F.col("handelsedatum") >= F.lit(settings.admission_cutoff.isoformat()))
 
 
 def person_school_state(prepared: DataFrame) -> DataFrame:
@@ -72,14 +79,17 @@ def person_school_state(prepared: DataFrame) -> DataFrame:
     )
 
 
-def latest_admissions(state: DataFrame) -> DataFrame:
-    """Per person: the latest admission (ties: highest event number) and whether it was left.
+def latest_admissions(state: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per person: the latest admission after the cutoff (ties: highest event number) and whether it was left.
+
+    The state holds maxima over all events. A maximum after the cutoff is also the maximum of
+    the events after it, so one state answers for any cutoff.
 
     ``has_left`` is 1 when the same person has an exit at the same school
     strictly later than that admission (an exit at the same instant does
     not count). No earlier admission takes its place.
     """
-    admitted = state.where(F.col("admission").isNotNull()).select(
+    admitted = state.where(F.to_date("admission.ts") > F.lit(settings.admission_cutoff)).select(
         "personnummer", "school_key", "exit_ts", *[F.col(f"admission.{c}").alias(c) for c in _ADMISSION_FIELDS]
     )
     best = ranking.latest_per_key(
@@ -89,12 +99,17 @@ def latest_admissions(state: DataFrame) -> DataFrame:
     return best.withColumn("has_left", F.when(F.col("exit_ts") > F.col("ts"), 1).otherwise(0))
 
 
-def finish_admitted(latest: DataFrame, settings: Settings = DEFAULT, legacy: bool = False) -> DataFrame:
+def finish_admitted(latest: DataFrame, settings: Settings = DEFAULT, legacy: bool = False,
+                    numbered: bool = True) -> DataFrame:
     """Number all admitted persons, drop those who left, and derive the output columns.
 
-    Ids are assigned before leavers are removed, so they have gaps.
+    Ids are assigned before leavers are removed, so they have gaps. Without ``numbered`` they
+    are NULL, which saves a pass over all persons where only national ids are used.
     """
-    numbered = ranking.dense_ids(latest, "personnummer", "dense_id")
+    if numbered:
+        numbered = ranking.dense_ids(latest, "personnummer", "dense_id")
+    else:
+        numbered = latest.withColumn("dense_id", F.lit(None).cast("long"))
     kept = numbered.where(F.col("has_left") == 0)
     birth = ids.birth_date_from_id("personnummer")
     out = kept.select(
@@ -121,22 +136,24 @@ def finish_admitted(latest: DataFrame, settings: Settings = DEFAULT, legacy: boo
     return out.select(*(LEGACY_ADMITTED_COLUMNS if legacy else ADMITTED_COLUMNS))
 
 
-def admitted_students(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def _latest(events: DataFrame, settings: Settings) -> DataFrame:
+    return latest_admissions(person_school_state(prepare_events(after_cutoff(events, settings))), settings)
+
+
+def admitted_students(events: DataFrame, settings: Settings = DEFAULT, numbered: bool = True) -> DataFrame:
     """Students currently admitted to upper secondary school, one row per person."""
-    latest = latest_admissions(person_school_state(prepare_events(events, settings)))
-    return finish_admitted(latest, settings)
+    return finish_admitted(_latest(events, settings), settings, numbered=numbered)
 
 
-def legacy_admitted_students(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def legacy_admitted_students(events: DataFrame, settings: Settings = DEFAULT, numbered: bool = True) -> DataFrame:
     """Old form of the admitted students: numeric id, adapted school form shown."""
-    latest = latest_admissions(person_school_state(prepare_events(events, settings)))
-    return finish_admitted(latest, settings, legacy=True)
+    return finish_admitted(_latest(events, settings), settings, legacy=True, numbered=numbered)
 
 
 def admission_leavers(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Latest admissions cancelled by a later exit at the same school, with the first such exit."""
-    prepared = prepare_events(events, settings)
-    latest = latest_admissions(person_school_state(prepared)).where(F.col("has_left") == 1)
+    prepared = prepare_events(after_cutoff(events, settings))
+    latest = latest_admissions(person_school_state(prepared), settings).where(F.col("has_left") == 1)
     exits = prepared.where(F.col("event_type") != ADMITTED.lower()).select(
         F.col("personnummer").alias("_x_pid"),
         F.col("school_key").alias("_x_school"),

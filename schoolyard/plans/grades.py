@@ -29,14 +29,27 @@ LEGACY_COLUMNS = [
 ]
 
 
+# Tasks that rows without a social number are spread over in the student match.
+BLANK_ID_PARTS = 64
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: equal exactly for equal rows, NULLs and column borders included."""
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-"))
+             for c in (F.col(f"`{name}`").cast("string") for name in df.columns)]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def recent_grades(grades: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Grades from the first reported academic year on (``archive`` ``23/24`` and later)."""
     return grades.where(codes.academic_year_number("archive") > settings.first_grade_year_after)
 
 
-def with_subject(grades: DataFrame, subjects: DataFrame) -> DataFrame:
+def with_subject(grades: DataFrame, subjects: DataFrame, bounded: bool = False) -> DataFrame:
     """Add ``subject``, ``subject_code`` and ``uses_specialization``.
 
+    ``bounded`` cuts the name to 64 and the code to 32 characters, as the old models did.
+
     A non-blank specialisation id that names a subject wins over the base
     subject, column by column; unknown ids give NULL from that side.
     """
@@ -49,9 +62,10 @@ def with_subject(grades: DataFrame, subjects: DataFrame) -> DataFrame:
     joined = grades.join(base, F.rtrim("gradesubjectid") == F.col("_s_id"), "left").join(
         spec, (F.rtrim("specializationid") == F.col("_m_id")) & (F.rtrim("specializationid") != ""), "left"
     )
+    subject, code = F.coalesce("_m_desc", "_s_desc"), F.coalesce("_m_name", "_s_name")
     return joined.withColumns({
-        "subject": text.bounded_string(F.coalesce("_m_desc", "_s_desc"), 64),
-        "subject_code": text.bounded_string(F.coalesce("_m_name", "_s_name"), 32),
+        "subject": text.bounded_string(subject, 64) if bounded else subject,
+        "subject_code": text.bounded_string(code, 32) if bounded else code,
         "uses_specialization": codes.flag(F.col("_m_id").isNotNull()),
     }).drop("_s_id", "_s_desc", "_s_name", "_m_id", "_m_desc", "_m_name")
 
@@ -59,7 +73,7 @@ def with_subject(grades: DataFrame, subjects: DataFrame) -> DataFrame:
 def subject_resolution(grades: DataFrame, subjects: DataFrame) -> DataFrame:
     """Subject name and code per distinct (subject id, specialisation id) pair of the export."""
     pairs = grades.select("gradesubjectid", "specializationid").distinct()
-    return with_subject(pairs, subjects).select(
+    return with_subject(pairs, subjects, bounded=True).select(
         "gradesubjectid", "specializationid", "subject", "subject_code", "uses_specialization"
     )
 
@@ -117,14 +131,21 @@ def grades_model(
     keys = roster_students.where(F.col("national_id").isNotNull()).select(
         F.col("national_id").alias("_s_key"), F.col("student_id")
     )
-    matched = rows.join(keys, F.col("_student_key") == F.col("_s_key"), "left")
+    # Rows with a blank social number all have the bare century as their key. They
+    # carry a random number beside it, so they spread over tasks; the few students
+    # with such an id are repeated once per number.
+    blank = F.col("_student_key") == ids.id_key_from_short(F.lit(""))
+    rows = rows.withColumn("_salt", F.when(blank, F.pmod(F.xxhash64("grade_row_id", "school_id"), F.lit(BLANK_ID_PARTS)).cast("int")).otherwise(0))
+    every = F.sequence(F.lit(0), F.when(F.col("_s_key") == ids.id_key_from_short(F.lit("")), BLANK_ID_PARTS - 1).otherwise(0))
+    matched = rows.join(keys.withColumn("_s_salt", F.explode(every)),
+                        (F.col("_student_key") == F.col("_s_key")) & (F.col("_salt") == F.col("_s_salt")), "left")
     return matched.select(*FACT_COLUMNS)
 
 
 def legacy_grades(grades: DataFrame, subjects: DataFrame, legacy_schools: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Old grade model on source ids, with the year-6 override to the F-6 school numbers."""
     recent = recent_grades(grades, settings)
-    with_subj = with_subject(recent, subjects)
+    with_subj = with_subject(recent, subjects, bounded=True)
     legacy = legacy_schools.select(F.col("orgid").alias("_l_org"), F.col("name").alias("_l_name"))
     located = with_subj.join(legacy, F.col("orgid") == F.col("_l_org"), "left")
     override = _year6_override(F.col("_l_name"), F.col("year"), settings.year6_override_orgids)
@@ -156,10 +177,9 @@ def term_labels(grades: DataFrame) -> DataFrame:
 def grade_row_key_collisions(grades: DataFrame) -> DataFrame:
     """Row keys produced by more than one grade row, with how many distinct rows produce each."""
     key = codes.grade_row_key(*codes.GRADE_KEY_COLUMNS)
-    # Count each distinct full row once per key (partial aggregation folds repeats map-side).
-    # The whole row is one struct key: exact, and far cheaper to hash and compare than
-    # 25 separate grouping keys. Grouping by (key, row) first spreads a hot key over tasks.
-    per_row = grades.groupBy(key.alias("grade_row_id"), F.struct(*grades.columns).alias("_row")).agg(
+    # Count each distinct row once per key. Only the row's digest is shuffled, and
+    # grouping by (key, digest) first spreads a hot key over tasks.
+    per_row = grades.groupBy(key.alias("grade_row_id"), row_digest(grades).alias("_row")).agg(
         F.count(F.lit(1)).alias("_n")
     )
     per_key = per_row.groupBy("grade_row_id").agg(
@@ -206,9 +226,13 @@ def grade_distribution(grades: DataFrame) -> DataFrame:
 
 
 def approx_students_per_school_year(grades: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Approximate distinct students (HyperLogLog++) and exact rows per (school, academic year)."""
+    """Approximate distinct students and exact rows per (school, academic year).
+
+    The sketch keeps the values themselves while there are few, so small groups are exact.
+    """
+    sketch = F.hll_sketch_agg("studentid", settings.sketch_log2_size)
     return grades.groupBy("orgid", "archive").agg(
-        F.approx_count_distinct("studentid", settings.approx_rsd).cast("double").alias("approx_students"),
+        F.hll_sketch_estimate(sketch).cast("double").alias("approx_students"),
         F.count(F.lit(1)).cast("long").alias("grade_rows"),
     )
 
@@ -264,11 +288,13 @@ def grade_check_failures(grades: DataFrame, subjects: DataFrame, legacy_schools:
         ),
     )
     row_checks = looked.select(*grades.columns, F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("check_name"))
-    # Exact duplicates: the whole row as one struct grouping key (cheaper than one key per column).
-    copies = grades.groupBy(F.struct(*grades.columns).alias("_row")).agg(F.count(F.lit(1)).alias("_copies")).where(
-        F.col("_copies") > 1
-    )
-    extra = copies.select("_row.*", F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")).select(
+    # Repeated rows are found by digest, so only digests are shuffled. Each repeated row is
+    # fetched once and given back as often as it has extra copies.
+    digests = grades.select(row_digest(grades).alias("_row")).groupBy("_row").agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = grades.withColumn("_row", row_digest(grades)).join(digests.where(F.col("_copies") > 1), "_row")
+    once = repeated.groupBy("_row").agg(
+        F.max(F.struct(*grades.columns)).alias("_values"), F.first("_copies").alias("_copies"))
+    extra = once.select("_values.*", F.explode(F.sequence(F.lit(2).cast("long"), F.col("_copies"))).alias("_copy")).select(
         *grades.columns, F.lit("duplicate_row").alias("check_name")
     )
     return row_checks.unionByName(extra)
@@ -282,3 +308,35 @@ def grade_check_counts(failures: DataFrame) -> DataFrame:
     return names.join(counts, "check_name", "left").select(
         "check_name", F.coalesce("_n", F.lit(0)).cast("long").alias("failing_rows")
     )
+
+
+# Points of the final grades; anything else gives none.
+MERIT_POINTS: dict[str, float] = {"a": 20.0, "b": 17.5, "c": 15.0, "d": 12.5, "e": 10.0}
+MERIT_SUBJECTS = 16
+MIN_PASSED_SUBJECTS = 8
+# Subjects that must be passed, each by any of its codes.
+REQUIRED_SUBJECTS: tuple[tuple[str, ...], ...] = (("en",), ("ma",), ("sv", "sva"))
+
+
+def school_leaver_merit(grades: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Merit points and eligibility for upper secondary school of every year-9 leaver.
+
+    Each subject counts once with its best final grade; the best 16 make the merit points.
+    """
+    final = grades.where(text.folded_equals("year", "9") & text.folded_equals("finalgrade", "1"))
+    grade, points = text.fold("grade"), F.lit(0.0)
+    for letter, value in MERIT_POINTS.items():
+        points = F.when(grade == letter, F.lit(value)).otherwise(points)
+    by = ["studentid", "archive"]
+    best = with_subject(final, subjects, bounded=True).groupBy(
+        *by, text.fold(F.coalesce("subject_code", "gradesubjectid")).alias("_subject")
+    ).agg(F.max(points).alias("_points"), F.collect_set(F.when(points > 0, text.fold("gradesubject"))).alias("_passed"))
+    students = best.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("subjects"), F.count(F.when(F.col("_points") > 0, 1)).alias("passed_subjects"),
+        F.slice(F.sort_array(F.collect_list("_points"), asc=False), 1, MERIT_SUBJECTS).alias("_best"),
+        F.flatten(F.collect_list("_passed")).alias("_passed"))
+    eligible = F.col("passed_subjects") >= MIN_PASSED_SUBJECTS
+    for codes_ in REQUIRED_SUBJECTS:
+        eligible = eligible & F.arrays_overlap("_passed", F.array(*map(F.lit, codes_)))
+    merit = F.aggregate("_best", F.lit(0.0), lambda total, p: total + p)
+    return students.select(*by, "subjects", "passed_subjects", merit.alias("merit_points"), codes.flag(eligible).alias("is_eligible"))

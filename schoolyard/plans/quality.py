@@ -80,12 +80,21 @@ def column_quality_profile(tables: Sequence[tuple[str, DataFrame]], not_null: di
     promised = F.lit(False)
     for name, cols in not_null.items():
         promised = promised | ((F.col("table_name") == name) & F.col("column_name").isin(list(cols)))
-    violation = promised & (F.col("nulls") > 0)
-    guarded = F.when(
-        violation,
-        F.raise_error(F.concat(F.lit("NULL in never-NULL column "), F.col("table_name"), F.lit("."), F.col("column_name"))),
-    ).otherwise(F.col("nulls"))
-    return out.withColumn("nulls", guarded.cast("long"))
+    message = F.concat(F.lit("NULL in never-NULL column "), F.col("table_name"), F.lit("."), F.col("column_name"))
+    # As a filter the check holds whichever columns a reader selects, a bare count included.
+    return out.where(F.when(promised & (F.col("nulls") > 0), F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+
+
+def require_not_null(tables: Sequence[tuple[str, DataFrame]], not_null: dict[str, Sequence[str]]) -> None:
+    """Fail when a promised NOT NULL column holds NULL. Reads only those columns."""
+    counts = None
+    for name, df in tables:
+        for column in not_null.get(name, ()):
+            row = df.where(F.col(f"`{column}`").isNull()).select(F.lit(f"{name}.{column}").alias("column")).limit(1)
+            counts = row if counts is None else counts.unionByName(row)
+    broken = [r["column"] for r in counts.collect()] if counts is not None else []
+    if broken:
+        raise ValueError(f"NULL in never-NULL columns: {', '.join(sorted(broken))}")
 
 
 def _normalised_id(c) -> F.Column:

@@ -50,8 +50,8 @@ class Settings:
     core_subjects: tuple[str, ...] = ("SV", "EN", "MA")
     # Open validity intervals are shown with this end date.
     open_end_sentinel: dt.date = dt.date(3999, 1, 1)
-    # Relative standard deviation for approximate distinct counts (16,384 registers per group).
-    approx_rsd: float = 0.01
+    # Registers of the sketches for approximate distinct counts, as a power of two (16,384).
+    sketch_log2_size: int = 14
 
 
 DEFAULT = Settings()

@@ -47,10 +47,15 @@ def _count_char(text: Column, ch: str) -> Column:
 
 
 def _split_outside_quotes(line: Column, delimiter: Column) -> Column:
-    """Split a CSV line on the delimiter, ignoring delimiters inside double quotes."""
+    """Split a CSV line on the delimiter, ignoring delimiters inside quoted fields.
+
+    A quote opens a quoted field only as its first character; elsewhere it is text. The
+    pattern never goes back over what it has matched, so the time is linear.
+    """
     def split_on(d: str) -> Column:
         plain = F.split(line, d, -1)
-        quoted = F.split(line, f'{d}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+        field = f'"[^"]*+(?:""[^"]*+)*+"[^{d}]*+|[^{d}]*+'
+        quoted = F.regexp_extract_all(F.concat(line, F.lit(d)), F.lit(f"({field}){d}"), F.lit(1))
         return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
     return (
@@ -191,13 +196,18 @@ def parse_rows(files: DataFrame, kinds: Sequence[str], columns: Sequence[str]) -
 
     Fails the query when a file's header gives two fields the same column name.
     """
-    lines = data_lines(files, kinds).where(F.col("field_count") == F.col("expected_count"))
-    guarded_path = F.when(
-        F.col("collision"), F.raise_error(F.concat(F.lit("header name collision in "), F.col("source_path")))
-    ).otherwise(F.col("source_path"))
-    return lines.select(
+    return rows_of_lines(data_lines(files, kinds), columns)
+
+
+def rows_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The well-formed ones of ``data_lines`` rows as string columns named by the header."""
+    # The check is part of the filter, so it holds whichever columns a reader selects.
+    unique_names = F.when(
+        F.col("collision"), F.raise_error(F.concat(F.lit("header name collision in "), F.col("source_path"))).cast("boolean")
+    ).otherwise(F.lit(True))
+    return lines.where(unique_names & (F.col("field_count") == F.col("expected_count"))).select(
         F.col("kind"),
-        guarded_path.alias("source_path"),
+        F.col("source_path"),
         F.col("line_no"),
         *[_field(c).alias(c) for c in columns],
         F.col("file_modified_at"),
@@ -216,8 +226,12 @@ def legacy_student_rows(files: DataFrame) -> DataFrame:
 
 def bad_rows(files: DataFrame) -> DataFrame:
     """Every non-empty data line whose field count differs from its header's."""
-    lines = data_lines(files).where(F.col("field_count") != F.col("expected_count"))
-    return lines.select(
+    return bad_lines(data_lines(files))
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The malformed ones of ``data_lines`` rows with the reason."""
+    return lines.where(F.col("field_count") != F.col("expected_count")).select(
         "source_path",
         "kind",
         "line_no",

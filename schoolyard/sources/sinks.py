@@ -70,9 +70,22 @@ def snapshot_tables(tables: Sequence[tuple[str, DataFrame]], target_dir: str, pr
     return list(zip(names, stored))
 
 
+# Renames a table in the default embedded database.
+RENAME_SQL = "RENAME TABLE {staging} TO {name}"
+
+
+def count_jdbc(spark: SparkSession, url: str, table: str, schema: str | None = None,
+               properties: dict[str, str] | None = None) -> DataFrame:
+    """The number of rows of a database table, counted by the database."""
+    name = f"{schema}.{table}" if schema else table
+    query = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"
+    return spark.read.jdbc(url, query, properties=dict(properties or {})).toDF("row_count").select(
+        F.col("row_count").cast("long"))
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, schema: str | None = None,
                properties: dict[str, str] | None = None,
-               rename_sql: str = "RENAME TABLE {staging} TO {name}",
+               rename_sql: str = RENAME_SQL,
                max_connections: int = 16, batch_size: int = 10_000) -> DataFrame:
     """Replace a database table with ``df`` so readers never see a half-written table.
 
@@ -82,7 +95,8 @@ def write_jdbc(df: DataFrame, url: str, table: str, schema: str | None = None,
     database. Then one transaction on the driver's JDBC connection drops the
     old table and renames the staging table into place. ``rename_sql`` is the
     database's rename statement with ``{staging}`` (qualified) and ``{name}``
-    (unqualified) placeholders. Returns the table read back over JDBC.
+    (unqualified) placeholders, e.g. ``ALTER TABLE {staging} RENAME TO {name}`` or
+    ``EXEC sp_rename '{staging}', '{name}'``. Returns the table read back over JDBC.
     """
     spark = df.sparkSession
     props = dict(properties or {})
@@ -101,7 +115,9 @@ def write_jdbc(df: DataFrame, url: str, table: str, schema: str | None = None,
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         meta = conn.getMetaData()
-        found = meta.getTables(None, schema.upper() if schema else None, table.upper(), None)
+        # Databases fold unquoted names to upper case, to lower case, or keep them.
+        folded = str.upper if meta.storesUpperCaseIdentifiers() else str.lower if meta.storesLowerCaseIdentifiers() else str
+        found = meta.getTables(None, folded(schema) if schema else None, folded(table), None)
         exists = found.next()
         found.close()
         if exists:
