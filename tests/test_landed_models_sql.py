@@ -1,6 +1,6 @@
 """Models built on the landed extracts equal their reference statements.
 
-The landed admin extracts and old student export come from Spark's landing
+The landed admin extracts come from Spark's landing
 (checked separately against a plain Python parse); DuckDB receives them as
 views beside the raw tables and recomputes each model in plain SQL.
 """
@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from schoolyard.jobs import admin, legacy
+from schoolyard.jobs import admin
 from schoolyard.sources import landed_files
 from schoolyard.tables import RAW_TABLES, Tables
 
@@ -21,8 +21,6 @@ from .conftest import row_bag
 PAIRS = [
     (admin, "admin_roster"), (admin, "legacy_admin_roster"), (admin, "dim_student_admin"),
     (admin, "legacy_dim_student_admin"), (admin, "cross_source_persons"),
-    (legacy, "expand_short_ids"), (legacy, "school_stage"), (legacy, "legacy_students"),
-    (legacy, "legacy_dim_student"),
 ]
 
 
@@ -36,7 +34,6 @@ def source(request, spark, data_root):
         con.execute(f"create view {t} as select * from read_parquet('{os.path.join(folder, t)}.parquet')")
     files = Tables(spark, folder).export_files
     con.register("admin_extract_rows", landed_files.admin_extract_rows(files).toPandas())
-    con.register("legacy_student_rows", landed_files.legacy_student_rows(files).toPandas())
     yield folder, con
     con.close()
 

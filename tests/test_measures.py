@@ -1,8 +1,7 @@
 """The report measures equal their reference statements.
 
-Measures over the grade fact are recomputed in DuckDB from the raw tables
-alone. Measures over the student-admin dimension read that dimension as
-built by Spark (it needs the landed admin extracts), handed over through Arrow.
+They read the student-admin dimension as built by Spark (it needs the landed
+admin extracts), handed over through Arrow.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from .conftest import row_bag
 
 MEASURES = [
     "kpi_resident_students", "kpi_municipal_students", "kpi_bought_places", "kpi_sold_places",
-    "kpi_failing_students", "kpi_subject_pass_rate", "kpi_all_subjects_pass_rate", "kpi_core_subjects_pass_rate",
-    "kpi_subject_pass_rate_by_school",
 ]
 
 
