@@ -95,3 +95,22 @@ def test_legacy_export_and_load_audit(files):
     assert (audit["students"].files, audit["students"].rows, audit["students"].quarantined) == (1, 2, 1)
     assert (audit["children"].rows, audit["children"].quarantined) == (1, 1)
     assert (audit["legacy"].rows, audit["legacy"].quarantined) == (1, 0)
+
+
+def _file(text: str, kind: str = "students"):
+    return ("f", dt.datetime(2026, 1, 1), kind, text.encode())
+
+
+FILE = "path string, modified_at timestamp, kind string, content binary"
+
+
+def test_a_quote_inside_a_field_is_text(spark):
+    text = 'personnummer,skola,klass\n2,5" rör,Z\n3,"a, ""b"" c",\n4,"",x"y"\n'
+    rows = landed_files.admin_extract_rows(spark.createDataFrame([_file(text)], FILE)).orderBy("line_no").collect()
+    assert [(r.personnummer, r.skola, r.klass) for r in rows] == [("2", '5" rör', "Z"), ("3", 'a, "b" c', ""), ("4", "", 'x"y"')]
+
+
+def test_equal_header_names_fail_every_reader(spark):
+    files = spark.createDataFrame([_file("personnummer,a-b,a_b\n1,2,3\n")], FILE)
+    with pytest.raises(Exception, match="header name collision"):
+        landed_files.admin_extract_rows(files).select("personnummer").count()

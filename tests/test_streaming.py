@@ -6,11 +6,14 @@ events; the stream folds them in any batching to the batch result.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from schoolyard.plans import admissions
+from schoolyard.settings import DEFAULT
 from schoolyard.streaming import admissions as stream_admissions
 
 from .conftest import row_bag
@@ -74,3 +77,15 @@ def test_compacted_log_gives_the_same_result(spark, data_root, tmp_path):
     ).awaitTermination()
     got = stream_admissions.admitted_from_changes(spark, changes, snapshot_dir=snapshots)
     assert row_bag(got.collect()) == row_bag(admissions.admitted_students(events).collect())
+
+
+def test_one_state_answers_for_any_cutoff(spark, data_root, tmp_path):
+    events = spark.read.parquet(os.path.join(data_root, "sf0.01", "admission_events.parquet"))
+    inbox, changes = str(tmp_path / "inbox"), str(tmp_path / "changes")
+    events.repartition(2).write.parquet(inbox)
+    stream_admissions.start_admitted_stream(
+        stream_admissions.read_event_stream(spark, inbox, events.schema), changes, str(tmp_path / "checkpoint")).awaitTermination()
+    for cutoff in (dt.date(2025, 8, 1), dt.date(2026, 1, 1)):
+        settings = dataclasses.replace(DEFAULT, admission_cutoff=cutoff)
+        got = stream_admissions.admitted_from_changes(spark, changes, settings)
+        assert row_bag(got.collect()) == row_bag(admissions.admitted_students(events, settings).collect())
