@@ -43,6 +43,7 @@ LARGE_NAME = 50_000
 BLOCK_OCCURRENCES = 100_000
 
 _BASE = 0x9E3779B97F4A7C15
+_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 RANGE = "id long, from int, to int"
 
 
@@ -52,7 +53,7 @@ def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
     if n < size:
         return np.empty(0, np.uint64)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(mix(data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, n), out=total[1:])
+    np.cumsum(_CODES[data] * powers(_BASE, n), out=total[1:])
     return mix((total[size:] - total[:-size]) * inverse_powers(_BASE, n - size + 1))
 
 
@@ -99,23 +100,33 @@ def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every shared position with the bytes of all strings that chose it."""
     for batch in batches:
-        ids, found, size = batch.column("id").to_pylist(), [], 0
+        ids, found, size = batch.column("id").to_numpy(), [], 0
         for row, data in _each_text(batch):
             shared = batch.column("names")[row].values.to_numpy(zero_copy_only=False).view(np.uint64)
             _, names, first, last = sample(data)
-            for k in np.flatnonzero(np.isin(names, shared)).tolist():
-                found.append((int(names[k].view(np.int64)), ids[row], int(first[k]), data[first[k]: last[k] + STRING_BYTES].tobytes()))
-                size += len(found[-1][3])
+            kept = np.isin(names, shared)
+            names, first, lengths = names[kept], first[kept], last[kept] - first[kept] + STRING_BYTES
+            found.append((names, np.full(len(names), ids[row]), first, lengths, data[_ranges(first, lengths)]))
+            size += len(found[-1][-1])
             if size > BLOCK_BYTES:
-                yield _table(found)
+                yield _occurrence_batch(found)
                 found, size = [], 0
-        yield _table(found)
+        if found:
+            yield _occurrence_batch(found)
 
 
-def _table(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ([], [], [], [])
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["name", "id", "start", "bytes"])
+def _ranges(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i] .. first[i] + lengths[i] - 1`` of all ranges, one after another."""
+    ends = np.cumsum(lengths)
+    return np.repeat(first - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _occurrence_batch(found: list[tuple]) -> pa.RecordBatch:
+    names, ids, starts, lengths, data = (np.concatenate(x) for x in zip(*found))
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    texts = pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names.view(np.int64)), pa.array(ids), pa.array(starts, pa.int32()), texts], ["name", "id", "start", "bytes"])
 
 
 def _strings(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,29 +185,43 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _copies(rows: DataFrame) -> DataFrame:
+    """(id, size) of the documents whose whole text a smaller id has."""
+    texts = rows.select("id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    long = texts.where(F.col("size") >= STRING_BYTES)
+    first = store(long.groupBy("a", "b").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").drop("most"))
+    return store(long.join(first, ["a", "b"]).where("id > least").groupBy("id").agg(F.max("size").alias("size")))
+
+
 def repeated_ranges(rows: DataFrame) -> DataFrame:
-    """(id, ranges) of the bytes to remove, for ``rows`` (id, text). Ranges may overlap."""
-    names = rows.mapInArrow(_names, "name long, id long")
+    """(id, ranges) of the bytes to remove, for ``rows`` (id, text, row). Ranges may overlap.
+
+    A document that is a copy as a whole goes as a whole; only the others are compared by strings.
+    """
+    copies = _copies(rows)
+    names = rows.join(copies, "id", "left_anti").select("id", "text").mapInArrow(_names, "name long, id long")
     by_name = Window.partitionBy("name")
     shared = store(names.withColumns({"least": F.min("id").over(by_name), "most": F.max("id").over(by_name),
                                       "n": F.count(F.lit(1)).over(by_name)}).filter("least < most").select("name", "id", "n"))
     wanted = shared.groupBy("id").agg(F.collect_set("name").alias("names"))
-    occurrences = rows.join(wanted, "id").select("id", "text", "names").mapInArrow(
+    # All columns go along, so that the final join with the texts can reuse this one's shuffle.
+    occurrences = rows.join(wanted, "id").select("row", "id", "text", "names").mapInArrow(
         _occurrences, "name long, id long, start int, bytes binary")
 
     large = store(shared.filter(F.col("n") > LARGE_NAME).select("name").distinct())
     count = shared.count() // BLOCK_OCCURRENCES + 1
+    by_group = lambda found: found.withColumn("group", F.pmod("name", F.lit(count))).groupBy("group").applyInArrow(_removed, RANGE)
     if large.isEmpty():
-        found = occurrences.withColumn("group", F.pmod("name", F.lit(count))).groupBy("group").applyInArrow(_removed, RANGE)
+        found = by_group(occurrences)
     else:
         occurrences = store(occurrences)
-        found = (occurrences.join(large, "name", "left_anti").withColumn("group", F.pmod("name", F.lit(count)))
-                 .groupBy("group").applyInArrow(_removed, RANGE))
         strings = store(occurrences.join(large, "name", "left_semi").mapInArrow(_string_rows, "string long, id long, start int"))
         first = store(strings.groupBy("string").agg(F.min("id").alias("least"), F.max("id").alias("most"))
                       .filter("least < most").drop("most"))
-        found = found.unionByName(strings.join(first, "string").filter("id > least").select(
-            "id", F.col("start").alias("from"), (F.col("start") + STRING_BYTES).alias("to")))
+        found = by_group(occurrences.join(large, "name", "left_anti")).unionByName(
+            strings.join(first, "string").filter("id > least").select(
+                "id", F.col("start").alias("from"), (F.col("start") + STRING_BYTES).alias("to")))
+    found = found.unionByName(copies.select("id", F.lit(0).alias("from"), F.col("size").cast("int").alias("to")))
     return found.groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
 
 
@@ -210,8 +235,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     names = [c for c in (keep or docs.columns) if c not in (text, *added)]
     rows = docs.select(F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-1 << 63)).alias("id"), F.col(f"`{text}`").alias("text"),
                        F.struct(*[f"`{c}`" for c in names]).alias("row"))
-    ranges = store(repeated_ranges(rows.select("id", "text")))
-    joined = rows.join(ranges, "id", "left").select("row", "text", "ranges")
+    joined = rows.join(repeated_ranges(rows), "id", "left").select("row", "id", "text", "ranges")
     schema = joined.select("row").schema
     for name in added[:3]:
         schema = schema.add(name, "long")
