@@ -163,4 +163,7 @@ def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RUL
     """The rows of ``docs`` whose text keeps every rule, with their columns unchanged."""
     names = [f"`{c}`" for c in docs.columns]
     rows = docs.select(F.struct(*names).alias("row"), F.col(f"`{text}`").alias("text"))
-    return score(rows, "text", rules).filter("quality.kept").select("row.*")
+    # A filter would be pushed below the measures and compute them once per mention.
+    # Exploding a list of one row or none keeps them where they are.
+    kept = F.when(F.col("quality.kept"), F.array("row"))
+    return score(rows, "text", rules).select(F.explode(kept).alias("row")).select("row.*")
