@@ -63,22 +63,29 @@ def sample(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     grams = string_hashes(data, GRAM_BYTES)
     if len(grams) < GRAMS:
         return (np.empty(0, np.int64), grams[:0], np.empty(0, np.int64), np.empty(0, np.int64))
-    least, width = grams, 1
-    while width * 2 <= GRAMS:
-        least, width = np.minimum(least[:-width], least[width:]), width * 2
-    if width < GRAMS:
-        rest = GRAMS - width
-        least = np.minimum(least[:-rest], least[rest:])
-    # Runs of neighbouring strings with one smallest hash.
+    least = _sliding(np.minimum, grams)
+    # A gram is chosen if it is the smallest of any string around it.
+    edge = np.zeros(GRAMS - 1, np.uint64)
+    position = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge])) == grams)
+    names = grams[position]
+    # The strings that chose it are neighbours: one run of equal smallest hashes.
     starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     ends = np.append(starts[1:], len(least)) - 1
-    spread = ends - starts + GRAMS
-    near = np.repeat(starts - np.append(0, np.cumsum(spread)[:-1]), spread) + np.arange(spread.sum())
-    run = np.repeat(np.arange(len(starts)), spread)
-    chosen = grams[near] == least[starts[run]]
-    position, run = near[chosen], run[chosen]
-    first = np.maximum(starts[run], position - GRAMS + 1)
-    return position, grams[position], first, np.minimum(ends[run], position)
+    low = np.searchsorted(starts, np.maximum(position - GRAMS + 1, 0), "right") - 1
+    high = np.searchsorted(starts, np.minimum(position, len(least) - 1), "right") - 1
+    run = low.copy()
+    while len(other := np.flatnonzero((least[starts[run]] != names) & (run < high))):
+        run[other] += 1
+    return position, names, np.maximum(starts[run], position - GRAMS + 1), np.minimum(ends[run], position)
+
+
+def _sliding(best: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``best`` of every ``GRAMS`` neighbours."""
+    width = 1
+    while width < GRAMS:
+        step = min(width, GRAMS - width)
+        values, width = best(values[:-step], values[step:]), width + step
+    return values
 
 
 def _each_text(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
