@@ -77,14 +77,12 @@ def after_school_persons(placements: DataFrame, placement_persons: DataFrame) ->
     return linked.select(F.col("PersonId").alias("person_id")).distinct()
 
 
-def preschool_placements(placements: DataFrame, placement_persons: DataFrame, persons: DataFrame) -> DataFrame:
-    """Every person in an open preschool (FS) placement, one row per placement link."""
+def _preschool_links(placements: DataFrame, placement_persons: DataFrame) -> DataFrame:
+    """Every link of an open preschool (FS) placement to a person, by the person's local id."""
     open_fs = _open_placements(placements, "FS")
-    bridge = open_fs.join(placement_persons, F.col("LocalId") == F.col("PlacementLocalId"), "inner")
-    people = persons.select(F.col("LocalId").alias("_person_local"), F.col("SourceId").alias("person_source_id"))
-    linked = bridge.join(people, F.col("PersonId") == F.col("_person_local"), "inner")
+    linked = open_fs.join(placement_persons, F.col("LocalId") == F.col("PlacementLocalId"), "inner")
     return linked.select(
-        "person_source_id",
+        F.col("PersonId").alias("_person_local"),
         F.col("LocalId").alias("placement_id"),
         F.lower(F.rtrim("PlacedAtId")).alias("school_id"),
         F.col("PlacedAtDisplayName").alias("school_name"),
@@ -93,6 +91,13 @@ def preschool_placements(placements: DataFrame, placement_persons: DataFrame, pe
     )
 
 
+def preschool_placements(placements: DataFrame, placement_persons: DataFrame, persons: DataFrame) -> DataFrame:
+    """Every person in an open preschool placement, one row per placement link."""
+    people = persons.select(F.col("LocalId").alias("_person_local"), F.col("SourceId").alias("person_source_id"))
+    return _preschool_links(placements, placement_persons).join(people, "_person_local").select(
+        "person_source_id", "placement_id", "school_id", "school_name", "group_name", "start_date")
+
+
 def person_id_checks(persons: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Birth date, year and sex from the national id; age, age band and id-error flag."""
     age = dates.age_years("BirthDate", settings.as_of)
@@ -248,15 +253,9 @@ def students(
         "class_name", "given_name", "family_name", "birth_date", "_sex", "is_after_school",
     )
 
-    fs = preschool_placements(placements, placement_persons, persons)
-    branch2 = fs.join(
-        people.select(
-            F.col("student_id").alias("_p_sid"), "national_id", "given_name", "family_name", "birth_date", "_sex"
-        ),
-        F.col("person_source_id") == F.col("_p_sid"),
-        "inner",
-    ).select(
-        F.col("person_source_id").alias("student_id"), "national_id", "school_id",
+    links = _preschool_links(placements, placement_persons)
+    branch2 = links.join(people, F.col("_person_local") == F.col("_local_id")).select(
+        "student_id", "national_id", "school_id",
         F.lit(1).alias("is_active"),
         "start_date",
         F.lit(settings.open_end_sentinel).alias("end_date"),
