@@ -64,7 +64,8 @@ _WORD = re.compile(r"[a-z]+")
 def _runs(html: str) -> Iterator[tuple[str, bool, bool, str]]:
     """Pieces of a page in order: container path, whether it is furniture, whether in a link, text.
 
-    A piece with the text "\\n" begins a new block; one with an empty text opens its container.
+    A piece with the text "\\n" begins a new block (line breaks of the source are spaces); one with an
+    empty text opens its container.
     """
     stack: list[tuple[str, str, bool]] = [("", "", False)]
     at, links = 0, 0
@@ -73,7 +74,7 @@ def _runs(html: str) -> Iterator[tuple[str, bool, bool, str]]:
         text = html[at: tag.start() if tag else len(html)]
         path, dropped = stack[-1][1:]
         if text:
-            yield path, dropped, links > 0, text
+            yield path, dropped, links > 0, text.replace("\n", " ")
         if not tag:
             return
         at = tag.end()

@@ -31,6 +31,7 @@ def test_deep_and_broken_markup_is_read():
     assert html_text.main_text("<div>" * 3000 + "x", []) == "x"
     assert html_text.main_text("<a '" * 3000 + "<p>y", []).endswith("y")
     assert html_text.main_text("a<script>b", []) == "a"
+    assert html_text.main_text("<p>soft\nwrap <b>x</b>\n<i>y</i>&#10;z<p>\nnext", []) == "soft wrap x y z\nnext"
 
 
 def test_url_parts_and_rules(spark):
