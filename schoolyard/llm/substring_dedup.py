@@ -40,7 +40,7 @@ GRAMS = STRING_BYTES - GRAM_BYTES + 1
 # Names with more occurrences than this are compared by Spark itself, string by string.
 LARGE_NAME = 50_000
 # Occurrences that one task compares at a time, on average.
-BLOCK_OCCURRENCES = 20_000
+BLOCK_OCCURRENCES = 4_000
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
