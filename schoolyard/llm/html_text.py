@@ -1,17 +1,17 @@
 """Main text of web pages, by deducing each host's page template.
 
-Pages of one host come from a few templates. A template's containers occur equally often
-on every page it made, so containers whose occurrence vectors over the host's pages are
-equal form one class. Classes nest by their containers' places in the page, and together
-they are the host's template; what they enclose are its slots. The slot that carries the
-article is found once per class, from all pages: an ``article`` or ``main`` container if the
-class has one, else the container with most text outside links. Each page's text is then
-read from the innermost such slot it has.
-
-An occurrence vector is kept as a hash that can be summed in parts, so a host with a third
-of all pages is combined before the shuffle like any other. Containers on fewer than a tenth
-of a host's pages are no part of a template, which bounds a template's size. A page without
-any known slot is read from its body.
+Pages of one host come from a few templates. Text that stands in a container whenever the
+container occurs has the same occurrence vector as the container, so it belongs to the
+template; text that differs between pages fills a slot. The article of a page is all that its
+``article`` or ``main`` containers hold. On pages without these it is all that the innermost
+container around every slot holds, lists, tables and inner sections included: nothing but
+template text, links and furniture is left outside.
+
+Equal vectors are told by the least and greatest hash of a container's texts, so a host with a
+third of all pages is combined before the shuffle like any other. Containers on fewer than a
+tenth of a host's pages are no part of a template, which bounds a template's size. Repeated
+pages can make an article look like template text, so the chosen container always holds at
+least a quarter of the page's text.
 
 Menus, headers, footers, side bars, notices, adverts, forms and reader comments are left out
 wherever they stand, by their element or class name. Character references are decoded, white
@@ -24,8 +24,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,6 +53,7 @@ FURNITURE = frozenset((
 ARTICLE = ("article", "main")
 
 MIN_SUPPORT = 0.1
+MIN_SHARE = 0.25
 # Containers nested deeper count as part of the one around them.
 MAX_DEPTH = 64
 
@@ -106,32 +108,56 @@ def _runs(html: str) -> Iterator[tuple[str, bool, bool, str]]:
             yield path, stack[-1][2], False, ""
 
 
-def containers(html: str) -> dict[str, list[int]]:
-    """Per container path that may hold the article: how often it opens, its text and its link text."""
-    found: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
+def containers(html: str) -> dict[str, tuple[int, int]]:
+    """Per container path that may hold the article: length and hash of the unlinked text directly in it."""
+    found: dict[str, tuple[int, int]] = {"": (0, 0)}
     for path, dropped, linked, text in _runs(html):
         if not dropped:
-            entry = found[path]
-            if not text:
-                entry[0] += 1
-            elif not text.isspace():
-                entry[1] += len(text)
-                entry[2] += len(text) * linked
+            size, mark = found.get(path, (0, 0))
+            if not linked and text and not text.isspace():
+                size, mark = size + len(text), crc32(text.encode(), mark)
+            found[path] = size, mark
     return found
 
 
-def main_text(html: str, slots: list[str]) -> str:
-    """The page's text inside the innermost of ``slots`` it has, furniture left out."""
-    runs = [(path, text) for path, dropped, _, text in _runs(html) if not dropped]
-    known = {path for path, _ in runs}
-    present = [s for s in slots if s in known]
-    named = [s for s in present if _is_article(s)] or present
-    slot = max(named, key=lambda s: (s.count("/"), s), default="")
-    if named and _is_article(slot):
-        inside = tuple(f"{s}/" for s in named)
-    else:
-        inside = (f"{slot}/",)
-    text = "".join(text for path, text in runs if f"{path}/".startswith(inside))
+def _inside(sizes: dict[str, int]) -> dict[str, int]:
+    """The text in each container and in all those within it."""
+    total: dict[str, int] = defaultdict(int)
+    for path, size in sizes.items():
+        total[""] += size
+        while path:
+            total[path] += size
+            path = path.rpartition("/")[0]
+    return total
+
+
+def _article(runs: list[tuple[str, bool, str]], fixed: Collection[str]) -> tuple[str, ...]:
+    """The containers that hold the page's article."""
+    sizes: dict[str, int] = defaultdict(int)
+    named: dict[str, int] = defaultdict(int)
+    for path, linked, text in runs:
+        if not text:
+            named[path] += _is_article(path)
+        elif not linked and not text.isspace():
+            sizes[path] += len(text)
+    inside = _inside(sizes)
+    slots = [p for p in sizes if p not in fixed] or list(sizes) or [""]
+    # One such element is the article. Several may be teasers beside it, unless they hold most of the text.
+    articles = [p for p, n in named.items() if n and inside[p]]
+    outer = [p for p in articles if not any(p.startswith(f"{q}/") for q in articles)]
+    if outer and (sum(named[p] for p in outer) == 1 or 2 * sum(inside[p] for p in outer) >= sum(sizes[p] for p in slots)):
+        return tuple(outer)
+    around = slots[0]
+    while around and (inside[around] < MIN_SHARE * inside[""] or not all(f"{p}/".startswith(f"{around}/") for p in slots)):
+        around = around.rpartition("/")[0]
+    return (around,)
+
+
+def main_text(html: str, fixed: Collection[str] = ()) -> str:
+    """The page's article, furniture left out. ``fixed`` are the containers whose own text is the template's."""
+    runs = [(path, linked, text) for path, dropped, linked, text in _runs(html) if not dropped]
+    inside = tuple(f"{p}/" for p in _article(runs, fixed))
+    text = "".join(text for path, _, text in runs if f"{path}/".startswith(inside))
     blocks = (" ".join(unescape(b).split()) for b in text.split("\n"))
     return "\n".join(b for b in blocks if b)
 
@@ -142,32 +168,29 @@ def _is_article(path: str) -> bool:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(host, page, path, *entry)
-                for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")))
+        rows = [(host, path, *entry)
+                for host, html in zip(*(batch.column(c).to_pylist() for c in ("host", "html")))
                 for path, entry in containers(html or "").items()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, [pa.string(), pa.int64(), pa.string()] + [pa.int64()] * 3)],
-            ["host", "page", "path", "opens", "text", "links"])
+            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, [pa.string()] * 2 + [pa.int64()] * 2)],
+            ["host", "path", "size", "mark"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(html.as_py() or "", slots.as_py() or []) for html, slots in zip(batch.column("html"), batch.column("slots"))]
+        texts = [main_text(html.as_py() or "", fixed.as_py() or ()) for html, fixed in zip(batch.column("html"), batch.column("fixed"))]
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, slots) from ``pages`` (host, page, html): the paths that carry the article, one per class."""
-    seen = pages.mapInArrow(_count, "host string, page long, path string, opens long, text long, links long")
+    """(host, fixed) from ``pages`` (host, html): the paths whose own text is the same on all pages that have them."""
+    seen = pages.mapInArrow(_count, "host string, path string, size long, mark long")
+    text = F.struct("size", "mark")
     tokens = store(seen.groupBy("host", "path").agg(
-        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "opens")).alias("vector"),
-        (F.sum("text") - F.sum("links")).alias("mass")))
+        F.count(F.lit(1)).alias("pages"), F.min(text).alias("least"), F.max(text).alias("most")))
     sizes = tokens.groupBy("host").agg(F.max("pages").alias("of"))
-    frequent = tokens.join(sizes, "host").filter((F.col("pages") >= MIN_SUPPORT * F.col("of")) & (F.col("path") != ""))
-    name = F.substring_index(F.substring_index("path", "/", -1), ".", 1)
-    best = frequent.groupBy("host", "vector", "pages").agg(
-        F.max_by("path", F.struct(name.isin(*ARTICLE), "mass", "path")).alias("slot"), F.max("mass").alias("mass"))
-    return best.filter("mass > 0").groupBy("host").agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+    frequent = tokens.join(sizes, "host").filter((F.col("pages") >= MIN_SUPPORT * F.col("of")) & (F.col("pages") > 1))
+    return frequent.filter("least = most and least.size > 0").groupBy("host").agg(F.sort_array(F.collect_set("path")).alias("fixed"))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
@@ -178,7 +201,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     """
     names = [c for c in (keep or pages.columns) if c not in ("text", html)]
     rows = pages.select(F.struct(*[f"`{c}`" for c in names]).alias("row"), host_of(F.col(f"`{url}`")).alias("host"),
-                        F.xxhash64(F.col(f"`{key}`")).alias("page"), F.col(f"`{html}`").alias("html"))
-    slots = store(templates(rows.select("host", "page", "html")))
-    joined = rows.join(slots, "host", "left").select("row", "html", "slots")
+                        F.col(f"`{html}`").alias("html"))
+    fixed = store(templates(rows.select("host", "html")))
+    joined = rows.join(fixed, "host", "left").select("row", "html", "fixed")
     return joined.mapInArrow(_extract, joined.select("row").schema.add("text", "string")).select("row.*", "text")

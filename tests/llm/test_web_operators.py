@@ -27,6 +27,24 @@ def test_main_text_without_furniture(spark, container):
     assert got == expected | {8: "", 9: "", 10: "just text here"}
 
 
+def test_main_text_keeps_all_parts_of_the_article(spark):
+    # Pages made up for the test: lists, tables and sections stand on some of them only.
+    parts = [("<ul><li>Salt {n}</ul>", "Salt {n}"), ("<table><tr><td>Row {n}</table>", "Row {n}"), ("<div><p>Inner {n}</div>", "Inner {n}"), ("", "")]
+    page = '<body><div id=top>Welcome to our site</div><div id="content">{}</div><div id=legal>All rights reserved</div></body>'
+    rows, expected = [], {}
+    for n in range(24):
+        part, text = (x.format(n=n) for x in parts[n % 4])
+        rows.append((n, "http://direct.example.org/", page.format(f"<p>Before {n}{part}<p>After {n}")))
+        expected[n] = "\n".join(x for x in (f"Before {n}", text, f"After {n}") if x)
+        # No text stands directly in the article's container.
+        for at, name in ((100, "div"), (200, "article")):
+            inner = f"<{name}><section class=a><p>The first part tells of house {n}</section><section class=b><p>Two {n}</section>{part}</{name}>"
+            rows.append((at + n, f"http://{name}.example.org/", page.format(inner)))
+            expected[at + n] = "\n".join(x for x in (f"The first part tells of house {n}", f"Two {n}", text) if x)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == expected
+
+
 def test_deep_and_broken_markup_is_read():
     assert html_text.main_text("<div>" * 3000 + "x", []) == "x"
     assert html_text.main_text("<a '" * 3000 + "<p>y", []).endswith("y")
