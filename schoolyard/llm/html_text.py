@@ -14,7 +14,12 @@ pages can make an article look like template text, so the chosen container alway
 least a quarter of the page's text.
 
 Menus, headers, footers, side bars, notices, adverts, forms and reader comments are left out
-wherever they stand, by their element or class name. Character references are decoded, white
+wherever they stand, by their element or class name. Class names such as "with-sidebar" also
+stand on what encloses the article. So a class name drops no ``html``, ``body``, ``main`` or
+``article``, and no container that encloses the article: one that holds a ``main`` or more than
+half of the page's text, and does not stand beside the page's only ``article``. The majority of
+the host's pages that have the container decides, or the page if it is no part of the template.
+Character references are decoded, white
 space within a block becomes one space, and blocks are joined by line breaks.
 
 A NULL or empty page has an empty text. Pages with a NULL url share one (empty) host.
@@ -44,16 +49,18 @@ CONTAINERS = frozenset((
     "dl", "table", "figure", "details", "dialog", "menu", "fieldset"))
 BLOCKS = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote",
                     "figcaption", "address", "summary", "caption", "hr"))
-DROPPED = frozenset(("head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"))
-# Class or id words that mark page furniture.
+DROPPED = frozenset(("head", "nav", "header", "footer", "aside", "menu", "dialog", "button", "select"))
+# Class or id words that mark page furniture, and the elements they say nothing about.
 FURNITURE = frozenset((
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
     "disclaimer", "footer", "header", "menu", "modal", "nav", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget"))
 ARTICLE = ("article", "main")
+WHOLE = ("html", "body", *ARTICLE)
 
 MIN_SUPPORT = 0.1
 MIN_SHARE = 0.25
+TEMPLATE = ("fixed", "furniture", "wrappers")
 # Containers nested deeper count as part of the one around them.
 MAX_DEPTH = 64
 
@@ -64,7 +71,7 @@ _WORD = re.compile(r"[a-z]+")
 
 
 def _runs(html: str) -> Iterator[tuple[str, bool, bool, str]]:
-    """Pieces of a page in order: container path, whether it is furniture, whether in a link, text.
+    """Pieces of a page in order: container path, whether its element is furniture, whether in a link, text.
 
     A piece with the text "\\n" begins a new block (line breaks of the source are spaces); one with an
     empty text opens its container.
@@ -103,21 +110,34 @@ def _runs(html: str) -> Iterator[tuple[str, bool, bool, str]]:
             words = [w for m in _ROLE.finditer(tag[3]) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())]
             if len(stack) <= MAX_DEPTH:
                 path = f"{path}/{name}" + "".join(f".{w}" for w in words)
-            stack.append((name, path, dropped or name in DROPPED or not FURNITURE.isdisjoint(words)))
+            stack.append((name, path, dropped or name in DROPPED))
             links = 0
             yield path, stack[-1][2], False, ""
 
 
-def containers(html: str) -> dict[str, tuple[int, int]]:
-    """Per container path that may hold the article: length and hash of the unlinked text directly in it."""
+def containers(html: str) -> list[tuple[str, int, int, int | None]]:
+    """Per container path: length and hash of the unlinked text directly in it, and if its name marks it as
+    furniture whether it encloses the article all the same."""
     found: dict[str, tuple[int, int]] = {"": (0, 0)}
+    articles = []
     for path, dropped, linked, text in _runs(html):
         if not dropped:
             size, mark = found.get(path, (0, 0))
-            if not linked and text and not text.isspace():
+            if not text and _is_article(path):
+                articles.append(path)
+            elif not linked and not text.isspace():
                 size, mark = size + len(text), crc32(text.encode(), mark)
             found[path] = size, mark
-    return found
+    inside = _inside({path: size for path, (size, _) in found.items()})
+    return [(path, *entry, int(_encloses(path, inside, articles)) if _is_marked(path) else None) for path, entry in found.items()]
+
+
+def _encloses(path: str, inside: dict[str, int], articles: list[str]) -> bool:
+    """Whether a container encloses the page's article, given its article elements."""
+    held = [a for a in articles if a.startswith(f"{path}/")]
+    if any(_element(a) == "main" for a in held):
+        return True
+    return 2 * inside[path] > inside[""] and (len(articles) != 1 or len(held) == 1)
 
 
 def _inside(sizes: dict[str, int]) -> dict[str, int]:
@@ -134,18 +154,18 @@ def _inside(sizes: dict[str, int]) -> dict[str, int]:
 def _article(runs: list[tuple[str, bool, str]], fixed: Collection[str]) -> tuple[str, ...]:
     """The containers that hold the page's article."""
     sizes: dict[str, int] = defaultdict(int)
-    named: dict[str, int] = defaultdict(int)
+    opened = set()
     for path, linked, text in runs:
         if not text:
-            named[path] += _is_article(path)
+            opened.add(path)
         elif not linked and not text.isspace():
             sizes[path] += len(text)
     inside = _inside(sizes)
     slots = [p for p in sizes if p not in fixed] or list(sizes) or [""]
-    # One such element is the article. Several may be teasers beside it, unless they hold most of the text.
-    articles = [p for p, n in named.items() if n and inside[p]]
+    articles = [p for p in opened if _is_article(p) and inside[p]]
     outer = [p for p in articles if not any(p.startswith(f"{q}/") for q in articles)]
-    if outer and (sum(named[p] for p in outer) == 1 or 2 * sum(inside[p] for p in outer) >= sum(sizes[p] for p in slots)):
+    # Article elements with less than half of the text may be teasers or comments beside the article.
+    if outer and (any(_element(p) == "main" for p in outer) or 2 * sum(inside[p] for p in outer) >= sum(sizes[p] for p in slots)):
         return tuple(outer)
     around = slots[0]
     while around and (inside[around] < MIN_SHARE * inside[""] or not all(f"{p}/".startswith(f"{around}/") for p in slots)):
@@ -153,44 +173,69 @@ def _article(runs: list[tuple[str, bool, str]], fixed: Collection[str]) -> tuple
     return (around,)
 
 
-def main_text(html: str, fixed: Collection[str] = ()) -> str:
-    """The page's article, furniture left out. ``fixed`` are the containers whose own text is the template's."""
+def _furniture(html: str, furniture: Collection[str], wrappers: Collection[str]) -> tuple[str, ...]:
+    """The containers that their names mark as furniture and that do not enclose the article."""
+    return tuple(f"{path}/" for path, _, _, encloses in containers(html)
+                 if encloses is not None and path not in wrappers and (path in furniture or not encloses))
+
+
+def main_text(html: str, fixed: Collection[str] = (), furniture: Collection[str] = (), wrappers: Collection[str] = ()) -> str:
+    """The page's article, furniture left out.
+
+    The host's template gives ``fixed``, the containers whose own text is the template's, and of those
+    with a name of furniture the ones that are ``furniture`` and the ``wrappers`` that enclose the article.
+    """
     runs = [(path, linked, text) for path, dropped, linked, text in _runs(html) if not dropped]
+    if gone := _furniture(html, furniture, wrappers):
+        runs = [run for run in runs if not f"{run[0]}/".startswith(gone)]
     inside = tuple(f"{p}/" for p in _article(runs, fixed))
     text = "".join(text for path, _, text in runs if f"{path}/".startswith(inside))
     blocks = (" ".join(unescape(b).split()) for b in text.split("\n"))
     return "\n".join(b for b in blocks if b)
 
 
+def _element(path: str) -> str:
+    return path.rpartition("/")[2].split(".")[0]
+
+
 def _is_article(path: str) -> bool:
-    return path.rpartition("/")[2].split(".")[0] in ARTICLE
+    return _element(path) in ARTICLE
+
+
+def _is_marked(path: str) -> bool:
+    name, *words = path.rpartition("/")[2].split(".")
+    return name == "form" or name not in WHOLE and not FURNITURE.isdisjoint(words)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(host, path, *entry)
+        rows = [(host, *entry)
                 for host, html in zip(*(batch.column(c).to_pylist() for c in ("host", "html")))
-                for path, entry in containers(html or "").items()]
+                for entry in containers(html or "")]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, [pa.string()] * 2 + [pa.int64()] * 2)],
-            ["host", "path", "size", "mark"])
+            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, [pa.string()] * 2 + [pa.int64()] * 3)],
+            ["host", "path", "size", "mark", "encloses"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(html.as_py() or "", fixed.as_py() or ()) for html, fixed in zip(batch.column("html"), batch.column("fixed"))]
+        texts = [main_text(html.as_py() or "", *(paths.as_py() or () for paths in template))
+                 for html, *template in zip(*(batch.column(c) for c in ("html", *TEMPLATE)))]
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, fixed) from ``pages`` (host, html): the paths whose own text is the same on all pages that have them."""
-    seen = pages.mapInArrow(_count, "host string, path string, size long, mark long")
+    """(host, fixed, furniture, wrappers) from ``pages`` (host, html): the template's containers as ``main_text`` takes them."""
+    seen = pages.mapInArrow(_count, "host string, path string, size long, mark long, encloses long")
     text = F.struct("size", "mark")
     tokens = store(seen.groupBy("host", "path").agg(
-        F.count(F.lit(1)).alias("pages"), F.min(text).alias("least"), F.max(text).alias("most")))
-    sizes = tokens.groupBy("host").agg(F.max("pages").alias("of"))
-    frequent = tokens.join(sizes, "host").filter((F.col("pages") >= MIN_SUPPORT * F.col("of")) & (F.col("pages") > 1))
-    return frequent.filter("least = most and least.size > 0").groupBy("host").agg(F.sort_array(F.collect_set("path")).alias("fixed"))
+        F.count(F.lit(1)).alias("pages"), F.min(text).alias("least"), F.max(text).alias("most"),
+        (F.avg("encloses") > 0.5).alias("wraps")))
+    sizes = tokens.groupBy("host").agg(F.max("pages").alias("most_pages"))
+    frequent = tokens.join(sizes, "host").filter((F.col("pages") >= MIN_SUPPORT * F.col("most_pages")) & (F.col("pages") > 1))
+    kinds = (F.expr("least = most and least.size > 0"), ~F.col("wraps"), F.col("wraps"))
+    return frequent.groupBy("host").agg(*[
+        F.sort_array(F.collect_set(F.when(kind, F.col("path")))).alias(name) for name, kind in zip(TEMPLATE, kinds)])
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
@@ -202,6 +247,6 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     names = [c for c in (keep or pages.columns) if c not in ("text", html)]
     rows = pages.select(F.struct(*[f"`{c}`" for c in names]).alias("row"), host_of(F.col(f"`{url}`")).alias("host"),
                         F.col(f"`{html}`").alias("html"))
-    fixed = store(templates(rows.select("host", "html")))
-    joined = rows.join(fixed, "host", "left").select("row", "html", "fixed")
+    found = store(templates(rows.select("host", "html")))
+    joined = rows.join(found, "host", "left").select("row", "html", *TEMPLATE)
     return joined.mapInArrow(_extract, joined.select("row").schema.add("text", "string")).select("row.*", "text")

@@ -45,6 +45,20 @@ def test_main_text_keeps_all_parts_of_the_article(spark):
     assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == expected
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="home has-sidebar"><div id=content>{}</div></body>', '<body><article class="post no-comments">{}</article></body>',
+    '<body><div class="content with-sidebar">{}</div></body>', '<body><form id=page><div class="widget"><main>{}</main></div></form></body>'])
+def test_names_of_furniture_on_the_article_itself(spark, page):
+    # Pages made up for the test; every third has more comments than article.
+    rows = [(n, "http://a.example.org/", page.format(
+        f"<p>The house by the sea has {n} rooms<div class=sidebar>More {n}</div><div class=comments>{'Nice! ' * (30 if n % 3 == 0 else 1)}</div>"))
+        for n in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {
+        n: f"The house by the sea has {n} rooms" for n in range(12)}
+    assert html_text.main_text(page.format("<p>Alone on its host<div class=sidebar>More</div>")) == "Alone on its host"
+
+
 def test_deep_and_broken_markup_is_read():
     assert html_text.main_text("<div>" * 3000 + "x", []) == "x"
     assert html_text.main_text("<a '" * 3000 + "<p>y", []).endswith("y")
