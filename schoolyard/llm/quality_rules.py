@@ -18,12 +18,21 @@ from pyspark.sql import functions as F
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 SPACES = " \t\n\x0b\x0c\r"
 
-# Frequent function words of English, German, French and Spanish prose.
+# Marks that may stand around a word.
+PUNCTUATION = ".,;:!?\"'()[]{}<>*_#%&$|/-–—…“”„‘’‚«»‹›¿¡"
+# The first character after the Latin letters.
+AFTER_LATIN = "\u0250"
+
+# Frequent function words of prose in languages with Latin letters: English, German, French, Spanish, then others.
 STOP_WORDS: tuple[str, ...] = (
     "the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on", "with", "as", "be", "are", "this", "from",
     "der", "die", "das", "und", "ein", "eine", "ist", "von", "mit", "den", "des", "im", "für", "auf", "zu", "als",
     "le", "la", "les", "de", "du", "et", "un", "une", "est", "que", "qui", "dans", "pour", "par", "sur", "en", "au", "des",
     "el", "los", "las", "y", "o", "del", "con", "por", "para", "se", "no", "una", "su",
+    "il", "di", "che", "è", "non", "per", "della", "sono", "os", "da", "em", "um", "uma", "não", "com", "het", "een", "van", "niet", "dat",
+    "och", "att", "det", "som", "är", "på", "og", "er", "til", "av", "af", "ja", "on", "ei", "että", "oli", "i", "w", "z", "na", "się", "nie",
+    "je", "že", "a", "și", "în", "nu", "cu", "ve", "bir", "bu", "için", "az", "és", "hogy", "egy", "yang", "dan", "ini", "itu", "untuk",
+    "và", "là", "của", "có", "không", "u", "su", "ir", "yra", "un", "ir", "ka", "ning", "et", "në", "dhe", "të", "eta", "da", "ang", "ng", "sa",
 )
 
 WINDOW_WORDS = 5
@@ -33,7 +42,8 @@ WINDOW_WORDS = 5
 class Rule:
     """Keep texts whose ``numerator / denominator`` lies within [low, high].
 
-    Both names are measure columns. A denominator of 0 counts as 1.
+    Both names are measure columns. A denominator of 0 counts as 1. Texts whose
+    denominator is below ``least`` are too short for the rule and keep it.
     """
 
     name: str
@@ -41,13 +51,15 @@ class Rule:
     denominator: str
     low: float | None = None
     high: float | None = None
+    least: int = 0
 
 
 # Applied to texts that pass the base rules. Bounds are inclusive.
 RULES: tuple[Rule, ...] = (
     Rule("word_length", "word_chars", "n_words", low=2.0, high=14.0),
     Rule("symbols_per_word", "n_symbols", "n_words", high=0.1),
-    Rule("stop_words", "n_stop_words", "n_words", low=0.02),
+    # In fewer than 50 words a single stop word would already decide.
+    Rule("stop_words", "n_stop_words", "n_latin_words", low=0.02, least=50),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", high=0.5),
 )
 
@@ -106,13 +118,23 @@ def _line_measures(text: Column) -> Column:
 
 
 def measures(text: Column) -> Column:
-    """All measures of a text as one struct of longs."""
+    """The measures of a text's words as one struct.
+
+    ``stop`` has the number ``n`` of stop words, whatever their case and the punctuation around them,
+    and the number ``of`` words that are not in another script, where none of them can occur.
+    """
+    def stop_words(bare: Column) -> Column:
+        return F.struct(
+            F.size(F.filter(bare, lambda w: w.isin(*sorted(set(STOP_WORDS))))).cast("long").alias("n"),
+            F.size(F.filter(bare, lambda w: w < AFTER_LATIN)).cast("long").alias("of"))
+
     def of(words: Column) -> Column:
+        bare = F.transform(words, lambda w: F.lower(F.btrim(w, F.lit(PUNCTUATION))))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"))
+            _bound(bare, stop_words).alias("stop"))
 
     return _bound(words_of(text), of)
 
@@ -130,7 +152,7 @@ def passes(rule: Rule, column) -> Column:
         kept = kept & (ratio >= rule.low)
     if rule.high is not None:
         kept = kept & (ratio <= rule.high)
-    return kept
+    return kept | (column(rule.denominator) < rule.least) if rule.least else kept
 
 
 def score(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -141,7 +163,8 @@ def score(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
     column may be NULL or carry any name but ``quality``, which is replaced.
     """
     lines, words = F.col("_lines"), F.col("_words")
-    source = {"n_lines": lines["n_lines"], "n_dup_lines": lines["n_dup_lines"], "n_symbols": F.col("_symbols")}
+    source = {"n_lines": lines["n_lines"], "n_dup_lines": lines["n_dup_lines"], "n_symbols": F.col("_symbols"),
+              "n_stop_words": words["stop"]["n"], "n_latin_words": words["stop"]["of"]}
     column = lambda name: source.get(name, words[name] if name not in source else None)
     base_failed = (words["n_words"] < MIN_WORDS) | (
         100 * words["n_repeat_words"] > MAX_REPEAT_PERCENT * words["n_words"])

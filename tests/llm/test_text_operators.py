@@ -86,6 +86,16 @@ def test_quality_rules_keep_prose_and_columns(spark):
     assert [r.id for r in kept.collect()] == [1]
 
 
+def test_stop_words_decide_on_long_texts_only(spark):
+    short = "At noon, seven small boats left Bergen harbour under grey skies."
+    plain = "Seven small boats left Bergen harbour under grey skies yesterday."
+    many = [f"{a}{b}" for a in ("bo", "ka", "ri", "su", "te", "vo", "za", "mi") for b in ("lar", "nok", "pid", "rus", "tem", "vax", "zol")]
+    quoted = " ".join(f'"OF," {w}' if i % 20 == 0 else w for i, w in enumerate(many))
+    russian = " ".join(f"слово{chr(0x430 + i % 32)}{chr(0x430 + i // 32)}" for i in range(60))
+    rows = [(1, short), (2, plain), (3, " ".join(many)), (4, quoted), (5, russian)]
+    assert {r.id for r in quality_rules.keep_good(spark.createDataFrame(rows, "id long, text string")).collect()} == {1, 2, 4, 5}
+
+
 def _line_dedup(rows: dict[int, str | None]) -> dict[int, str | None]:
     seen, out = set(), {}
     for key in sorted(rows):
