@@ -15,7 +15,8 @@ about one position in 17 is sampled.
 
 Texts are UTF-8 bytes; a cut may fall inside a character. Strings never reach across documents,
 and all comparisons are made on the input, not on what earlier cuts leave. A NULL text is
-empty. Rows that share an id never remove each other's bytes. Ids are integers; a NULL id
+empty. Rows that share an id never remove each other's bytes; a hash of the text tells them
+apart, so each loses only what an earlier document has of its own text. Ids are integers; a NULL id
 comes before all others.
 """
 
@@ -44,7 +45,9 @@ BLOCK_OCCURRENCES = 4_000
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
-RANGE = "id long, from int, to int"
+# What tells one text from all others.
+DOCUMENT = ["id", "hash"]
+RANGE = "id long, hash long, from int, to int"
 
 
 def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -98,22 +101,22 @@ def _each_text(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct names of each document's sampled positions."""
     for batch in batches:
-        ids = batch.column("id").to_numpy()
         names = [np.unique(sample(data)[1]) for _, data in _each_text(batch)]
+        documents = [np.repeat(batch.column(c).to_numpy(), [len(n) for n in names]) for c in DOCUMENT]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(names).view(np.int64)), pa.array(np.repeat(ids, [len(n) for n in names]))], ["name", "id"])
+            [pa.array(np.concatenate(names).view(np.int64)), *map(pa.array, documents)], ["name", *DOCUMENT])
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every shared position with the bytes of all strings that chose it."""
     for batch in batches:
-        ids, found, size = batch.column("id").to_numpy(), [], 0
+        (ids, texts), found, size = (batch.column(c).to_numpy() for c in DOCUMENT), [], 0
         for row, data in _each_text(batch):
             shared = batch.column("names")[row].values.to_numpy(zero_copy_only=False).view(np.uint64)
             _, names, first, last = sample(data)
             kept = np.isin(names, shared)
             names, first, lengths = names[kept], first[kept], last[kept] - first[kept] + STRING_BYTES
-            found.append((names, np.full(len(names), ids[row]), first, lengths, data[_ranges(first, lengths)]))
+            found.append((names, np.full(len(names), ids[row]), np.full(len(names), texts[row]), first, lengths, data[_ranges(first, lengths)]))
             size += len(found[-1][-1])
             if size > BLOCK_BYTES:
                 yield _occurrence_batch(found)
@@ -129,15 +132,16 @@ def _ranges(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _occurrence_batch(found: list[tuple]) -> pa.RecordBatch:
-    names, ids, starts, lengths, data = (np.concatenate(x) for x in zip(*found))
+    names, ids, hashes, starts, lengths, data = (np.concatenate(x) for x in zip(*found))
     offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
     texts = pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     return pa.RecordBatch.from_arrays(
-        [pa.array(names.view(np.int64)), pa.array(ids), pa.array(starts, pa.int32()), texts], ["name", "id", "start", "bytes"])
+        [pa.array(names.view(np.int64)), pa.array(ids), pa.array(hashes), pa.array(starts, pa.int32()), texts],
+        ["name", *DOCUMENT, "start", "bytes"])
 
 
 def _strings(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, id and start of every string in the occurrences."""
+    """Hash, occurrence and start of every string in the occurrences."""
     bytes_ = table.column("bytes")
     if isinstance(bytes_, pa.ChunkedArray):
         bytes_ = bytes_.combine_chunks()
@@ -145,31 +149,33 @@ def _strings(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
     counts = np.diff(offsets) - (STRING_BYTES - 1)
     within = np.arange(counts.sum()) - np.repeat(np.append(0, np.cumsum(counts)[:-1])[: len(counts)], counts)
     hashes = string_hashes(data, STRING_BYTES)[np.repeat(offsets[:-1], counts) + within]
-    return (hashes, np.repeat(table.column("id").to_numpy(), counts),
+    return (hashes, np.repeat(np.arange(len(counts)), counts),
             np.repeat(table.column("start").to_numpy(), counts) + within)
 
 
 def _removed(table: pa.Table) -> pa.Table:
     """Byte ranges of a group's strings that a smaller id holds too."""
-    hashes, ids, starts = _strings(table)
+    hashes, rows, starts = _strings(table)
+    ids = table.column("id").to_numpy()[rows]
     order = np.argsort(hashes)
     first = np.flatnonzero(np.append(True, hashes[order[1:]] != hashes[order[:-1]]))
     smallest = np.repeat(np.minimum.reduceat(ids[order], first), np.diff(np.append(first, len(order))))
     later = order[ids[order] > smallest]
-    ids, starts = ids[later], starts[later]
-    order = np.lexsort((starts, ids))
-    ids, starts = ids[order], starts[order]
+    ids, texts, starts = ids[later], table.column("hash").to_numpy()[rows[later]], starts[later]
+    order = np.lexsort((starts, texts, ids))
+    ids, texts, starts = ids[order], texts[order], starts[order]
     # Neighbouring strings make one range.
-    new = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1))[: len(ids)])
+    new = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1]) | (starts[1:] > starts[:-1] + 1))[: len(ids)])
     last = np.append(new[1:], len(ids))[: len(new)] - 1
-    return pa.table({"id": ids[new], "from": starts[new].astype(np.int32), "to": (starts[last] + STRING_BYTES).astype(np.int32)})
+    return pa.table({"id": ids[new], "hash": texts[new], "from": starts[new].astype(np.int32), "to": (starts[last] + STRING_BYTES).astype(np.int32)})
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, ids, starts = _strings(batch)
+        hashes, rows, starts = _strings(batch)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(starts.astype(np.int32))], ["string", "id", "start"])
+            [pa.array(hashes.view(np.int64)), *(pa.array(batch.column(c).to_numpy()[rows]) for c in DOCUMENT), pa.array(starts.astype(np.int32))],
+            ["string", *DOCUMENT, "start"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,27 +199,27 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _copies(rows: DataFrame) -> DataFrame:
-    """(id, size) of the documents whose whole text a smaller id has."""
-    texts = rows.select("id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    """(id, hash, size) of the documents whose whole text a smaller id has."""
+    texts = rows.select(*DOCUMENT, F.octet_length("text").alias("size"), F.xxhash64(F.lit(1), "text").alias("b"))
     long = texts.where(F.col("size") >= STRING_BYTES)
-    first = store(long.groupBy("a", "b").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").drop("most"))
-    return store(long.join(first, ["a", "b"]).where("id > least").groupBy("id").agg(F.max("size").alias("size")))
+    first = store(long.groupBy("hash", "b").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").drop("most"))
+    return store(long.join(first, ["hash", "b"]).where("id > least").groupBy(*DOCUMENT).agg(F.max("size").alias("size")))
 
 
 def repeated_ranges(rows: DataFrame) -> DataFrame:
-    """(id, ranges) of the bytes to remove, for ``rows`` (id, text, row). Ranges may overlap.
+    """(id, hash, ranges) of the bytes to remove, for ``rows`` (id, hash, text, row). Ranges may overlap.
 
     A document that is a copy as a whole goes as a whole; only the others are compared by strings.
     """
     copies = _copies(rows)
-    names = rows.join(copies, "id", "left_anti").select("id", "text").mapInArrow(_names, "name long, id long")
+    names = rows.join(copies, DOCUMENT, "left_anti").select(*DOCUMENT, "text").mapInArrow(_names, "name long, id long, hash long")
     by_name = Window.partitionBy("name")
     shared = store(names.withColumns({"least": F.min("id").over(by_name), "most": F.max("id").over(by_name),
-                                      "n": F.count(F.lit(1)).over(by_name)}).filter("least < most").select("name", "id", "n"))
-    wanted = shared.groupBy("id").agg(F.collect_set("name").alias("names"))
+                                      "n": F.count(F.lit(1)).over(by_name)}).filter("least < most").select("name", *DOCUMENT, "n"))
+    wanted = shared.groupBy(*DOCUMENT).agg(F.collect_set("name").alias("names"))
     # All columns go along, so that the final join with the texts can reuse this one's shuffle.
-    occurrences = rows.join(wanted, "id").select("row", "id", "text", "names").mapInArrow(
-        _occurrences, "name long, id long, start int, bytes binary")
+    occurrences = rows.join(wanted, DOCUMENT).select("row", *DOCUMENT, "text", "names").mapInArrow(
+        _occurrences, "name long, id long, hash long, start int, bytes binary")
 
     large = store(shared.filter(F.col("n") > LARGE_NAME).select("name").distinct())
     count = shared.count() // BLOCK_OCCURRENCES + 1
@@ -222,14 +228,14 @@ def repeated_ranges(rows: DataFrame) -> DataFrame:
         found = by_group(occurrences)
     else:
         occurrences = store(occurrences)
-        strings = store(occurrences.join(large, "name", "left_semi").mapInArrow(_string_rows, "string long, id long, start int"))
+        strings = store(occurrences.join(large, "name", "left_semi").mapInArrow(_string_rows, "string long, id long, hash long, start int"))
         first = store(strings.groupBy("string").agg(F.min("id").alias("least"), F.max("id").alias("most"))
                       .filter("least < most").drop("most"))
         found = by_group(occurrences.join(large, "name", "left_anti")).unionByName(
             strings.join(first, "string").filter("id > least").select(
-                "id", F.col("start").alias("from"), (F.col("start") + STRING_BYTES).alias("to")))
-    found = found.unionByName(copies.select("id", F.lit(0).alias("from"), F.col("size").cast("int").alias("to")))
-    return found.groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+                *DOCUMENT, F.col("start").alias("from"), (F.col("start") + STRING_BYTES).alias("to")))
+    found = found.unionByName(copies.select(*DOCUMENT, F.lit(0).alias("from"), F.col("size").cast("int").alias("to")))
+    return found.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
 
 
 def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -240,9 +246,10 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     """
     added = ("n_bytes", "n_removed", "n_spans", "kept")
     names = [c for c in (keep or docs.columns) if c not in (text, *added)]
-    rows = docs.select(F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-1 << 63)).alias("id"), F.col(f"`{text}`").alias("text"),
+    rows = docs.select(F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-1 << 63)).alias("id"),
+                       F.xxhash64(F.col(f"`{text}`")).alias("hash"), F.col(f"`{text}`").alias("text"),
                        F.struct(*[f"`{c}`" for c in names]).alias("row"))
-    joined = rows.join(repeated_ranges(rows), "id", "left").select("row", "id", "text", "ranges")
+    joined = rows.join(repeated_ranges(rows), DOCUMENT, "left").select("row", *DOCUMENT, "text", "ranges")
     schema = joined.select("row").schema
     for name in added[:3]:
         schema = schema.add(name, "long")

@@ -207,6 +207,17 @@ def test_substring_dedup_matches_plain_version(docs, texts, monkeypatch, large):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found} == _cut_strings(texts)
 
 
+@pytest.mark.parametrize("large", [substring_dedup.LARGE_NAME, 1])
+def test_substring_dedup_tells_texts_of_one_id_apart(spark, monkeypatch, large):
+    monkeypatch.setattr(substring_dedup, "LARGE_NAME", large)
+    rng = random.Random(8)
+    first, second, third = ("".join(rng.choices("abcdefgh ", k=n)) for n in (300, 80, 400))
+    rows = [(1, first), (2, third + "|" + first[100:200]), (2, second), (3, first), (3, third[:200] + "!" + second)]
+    found = substring_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_bytes, bytes(r.kept).decode()) for r in found) == sorted([
+        (1, 300, first), (2, 501, third + "|"), (2, 80, second), (3, 300, ""), (3, 281, "!")])
+
+
 def test_packing_places_everything_within_limits(spark):
     rng = random.Random(3)
     rows = [(i, rng.randrange(0, 90), f"s{rng.randrange(4)}" if i % 7 else None, rng.randrange(30)) for i in range(400)]
