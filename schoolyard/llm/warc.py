@@ -16,7 +16,8 @@ that refer to it.
 Folders may be local to a shared mount or any address that pyarrow's file systems
 open. A NULL payload is an empty one, a NULL url leaves out the target header. Ids
 are integers; a row with a NULL id cannot be referred to and is left out of the archive.
-Rows that repeat an id are all written, in order of url and payload digest.
+Rows that repeat an id are all written, in order of url and payload digest; a revisit's own
+payload digest tells which of them it repeats.
 """
 
 from __future__ import annotations
@@ -110,11 +111,11 @@ def _writer(folder: str, limit: int, date: str):
 
 
 def _revisits(digests: DataFrame) -> DataFrame:
-    """(page, refers_to) of the records whose payload an earlier one holds."""
+    """(page, digest, refers_to) of the records whose payload an earlier one holds."""
     long = digests.filter(F.col("size") >= MIN_REVISIT_BYTES)
     first = store(long.groupBy("digest").agg(F.min("page").alias("refers_to"), F.count(F.lit(1)).alias("n"))
                   .filter("n > 1").drop("n"))
-    return store(long.join(first, "digest").filter("page > refers_to").select("page", "refers_to").distinct())
+    return store(long.join(first, "digest").filter("page > refers_to").select("page", "digest", "refers_to").distinct())
 
 
 def _shards(digests: DataFrame) -> DataFrame:
@@ -149,8 +150,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     files.create_dir(path)
     n_shards = shards.agg(F.max("shard")).first()[0] or 0
     ordered = (
-        rows.join(F.broadcast(shards), "cell").join(_revisits(digests), "page", "left")
-        .withColumn("digest", F.sha2("payload", 256))
+        rows.withColumn("digest", F.sha2("payload", 256))
+        .join(F.broadcast(shards), "cell").join(_revisits(digests), ["page", "digest"], "left")
         .repartition(n_shards + 1, "shard").sortWithinPartitions("shard", "page", "url", "digest"))
     manifest = ordered.select("shard", "page", "url", "payload", "digest", "refers_to").mapInArrow(
         _writer(folder, file_bytes, date), MANIFEST)

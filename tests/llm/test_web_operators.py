@@ -115,6 +115,15 @@ def test_archives_round_trip_and_are_deterministic(spark, tmp_path):
         assert (row.record_type, row.payload) == (("revisit", None) if original else ("response", bytearray(data)))
 
 
+def test_archives_keep_all_payloads_of_a_repeated_id(spark, tmp_path):
+    a, b, c = ("a" * 100, "b" * 100, "c" * 100)
+    rows = [(1, "u", a), (2, "u", b), (5, "u", a), (5, "v", c), (6, "u", a), (6, "v", b)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
+    got = [(r.page_id, r.url, r.refers_to, r.payload and r.payload.decode()) for r in warc.read_archives(spark, str(tmp_path / "w")).collect()]
+    assert sorted(got, key=lambda r: r[:2]) == [
+        (1, "u", None, a), (2, "u", None, b), (5, "u", 1, None), (5, "v", None, c), (6, "u", 1, None), (6, "v", 2, None)]
+
+
 CHANGES = "doc_id long, source string, lang string, tokenizer string, tokens long"
 
 
