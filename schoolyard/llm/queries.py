@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolyard.llm import decontamination, html_text, jaccard_join, line_dedup, packing, quality_rules, scratch, substring_dedup, token_rollup, url_reputation, warc
+from schoolyard.llm import centroids, decontamination, html_text, jaccard_join, line_dedup, packing, quality_rules, scratch, substring_dedup, token_rollup, url_reputation, warc
 from schoolyard.session import table_path
 from schoolyard.tables import read_table
 
@@ -111,3 +111,10 @@ def documents_without_repeated_strings(spark: SparkSession, source_dir: str) ->
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeated_strings(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, its distance and a digest of the cluster's centroid."""
+    found = centroids.cluster(read_table(spark, source_dir, "embeddings").select("vec_id", "embedding"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
