@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolyard.llm import centroids, decontamination, html_text, jaccard_join, line_dedup, packing, quality_rules, scratch, substring_dedup, token_rollup, url_reputation, warc
+from schoolyard.llm import centroids, decontamination, html_text, jaccard_join, line_dedup, packing, quality_rules, scratch, secret_scan, substring_dedup, token_rollup, url_reputation, warc
 from schoolyard.session import table_path
 from schoolyard.tables import read_table
 
@@ -118,3 +118,14 @@ def clustered_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     found = centroids.cluster(read_table(spark, source_dir, "embeddings").select("vec_id", "embedding"))
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def secrets_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds credentials, as ``kind:start:end``, and a digest of what the patterns find."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.learn(docs), keep=["doc_id"])
+    by_patterns = F.filter("secrets", lambda s: s.kind != secret_scan.TAGGED)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+    return found.select("doc_id", *[number(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+                        F.sha2(listed(by_patterns), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
