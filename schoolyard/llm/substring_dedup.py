@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,14 +154,42 @@ def _strings(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
             np.repeat(table.column("start").to_numpy(), counts) + within)
 
 
+def _parts(table: pa.Table) -> Iterator[pa.Table]:
+    """Runs of rows that hold about ``BLOCK_BYTES``, to bound the arrays over their strings."""
+    size = np.cumsum(pc.binary_length(table.column("bytes")).to_numpy())
+    ends = np.append(np.flatnonzero(np.diff(size // BLOCK_BYTES)) + 1, len(size))
+    return (table.slice(a, b - a) for a, b in zip(np.append(0, ends[:-1]), ends))
+
+
+def _smallest(strings: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct strings, sorted, and the smallest id of each."""
+    order = np.argsort(strings)
+    first = np.flatnonzero(np.append(True, strings[order[1:]] != strings[order[:-1]]))
+    return strings[order[first]], np.minimum.reduceat(ids[order], first)
+
+
 def _removed(table: pa.Table) -> pa.Table:
-    """Byte ranges of a group's strings that a smaller id holds too."""
+    """Byte ranges of a group's strings that a smaller id holds too.
+
+    A common passage occurs in many documents, and often in some, with the same bytes around it. So the
+    smallest ids are found on distinct bytes.
+    """
+    occurring = table.column("bytes").combine_chunks().dictionary_encode()
+    least = np.full(len(occurring.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(least, occurring.indices.to_numpy(), table.column("id").to_numpy())
+    known = []
+    for part in _parts(pa.table({"bytes": occurring.dictionary, "id": least, "start": np.zeros(len(least), np.int32)})):
+        strings, rows, _ = _strings(part)
+        known.append(_smallest(strings, part.column("id").to_numpy()[rows]))
+    strings, smallest = _smallest(*(np.concatenate(x) for x in zip(*known)))
+    return pa.concat_tables(_later(part, strings, smallest) for part in _parts(table))
+
+
+def _later(table: pa.Table, strings: np.ndarray, smallest: np.ndarray) -> pa.Table:
+    """Byte ranges of the strings whose smallest id is another one."""
     hashes, rows, starts = _strings(table)
     ids = table.column("id").to_numpy()[rows]
-    order = np.argsort(hashes)
-    first = np.flatnonzero(np.append(True, hashes[order[1:]] != hashes[order[:-1]]))
-    smallest = np.repeat(np.minimum.reduceat(ids[order], first), np.diff(np.append(first, len(order))))
-    later = order[ids[order] > smallest]
+    later = np.flatnonzero(ids > smallest[np.searchsorted(strings, hashes)])
     ids, texts, starts = ids[later], table.column("hash").to_numpy()[rows[later]], starts[later]
     order = np.lexsort((starts, texts, ids))
     ids, texts, starts = ids[order], texts[order], starts[order]
