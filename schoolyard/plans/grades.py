@@ -10,7 +10,7 @@ holding a large share of all rows does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import codes, dates, ids, text
@@ -54,13 +54,13 @@ def with_subject(grades: DataFrame, subjects: DataFrame, bounded: bool = False)
     subject, column by column; unknown ids give NULL from that side.
     """
     base = subjects.select(
-        F.rtrim("gradesubjectid").alias("_s_id"), F.col("description").alias("_s_desc"), F.col("name").alias("_s_name")
+        text.fold("gradesubjectid").alias("_s_id"), F.col("description").alias("_s_desc"), F.col("name").alias("_s_name")
     )
     spec = subjects.select(
-        F.rtrim("gradesubjectid").alias("_m_id"), F.col("description").alias("_m_desc"), F.col("name").alias("_m_name")
+        text.fold("gradesubjectid").alias("_m_id"), F.col("description").alias("_m_desc"), F.col("name").alias("_m_name")
     )
-    joined = grades.join(base, F.rtrim("gradesubjectid") == F.col("_s_id"), "left").join(
-        spec, (F.rtrim("specializationid") == F.col("_m_id")) & (F.rtrim("specializationid") != ""), "left"
+    joined = grades.join(base, text.fold("gradesubjectid") == F.col("_s_id"), "left").join(
+        spec, (text.fold("specializationid") == F.col("_m_id")) & (text.fold("specializationid") != ""), "left"
     )
     subject, code = F.coalesce("_m_desc", "_s_desc"), F.coalesce("_m_name", "_s_name")
     return joined.withColumns({
@@ -105,9 +105,9 @@ def grades_model(
     """
     recent = recent_grades(grades, settings)
     with_subj = with_subject(recent, subjects)
-    legacy = legacy_schools.select(F.col("orgid").alias("_l_org"), F.col("name").alias("_l_name"))
+    legacy = legacy_schools.select(text.fold("orgid").alias("_l_org"), F.col("name").alias("_l_name"))
     dims = schools.select(text.fold("school_name").alias("_d_name"), F.col("school_id").alias("_d_id"))
-    located = with_subj.join(legacy, F.col("orgid") == F.col("_l_org"), "left").join(
+    located = with_subj.join(legacy, text.fold("orgid") == F.col("_l_org"), "left").join(
         dims, text.fold("_l_name") == F.col("_d_name"), "left"
     )
     override = _year6_override(F.col("_l_name"), F.col("year"), settings.year6_override_ids)
@@ -115,7 +115,7 @@ def grades_model(
     rows = located.select(
         codes.grade_row_key(*codes.GRADE_KEY_COLUMNS).alias("grade_row_id"),
         F.coalesce(override, F.col("_d_id")).alias("school_id"),
-        ids.id_key_from_short("socialnumber").alias("_student_key"),
+        text.fold(ids.id_key_from_short("socialnumber")).alias("_student_key"),
         F.col("archive").alias("academic_year"),
         codes.term_label("term", "archive").alias("term_label"),
         F.col("term"),
@@ -129,7 +129,7 @@ def grades_model(
         *[flags[n].alias(n) for n in ("is_core", "is_fail", "is_pass", "is_missing", "is_grade_3")],
     )
     keys = roster_students.where(F.col("national_id").isNotNull()).select(
-        F.col("national_id").alias("_s_key"), F.col("student_id")
+        text.fold("national_id").alias("_s_key"), F.col("student_id")
     )
     # Rows with a blank social number all have the bare century as their key. They
     # carry a random number beside it, so they spread over tasks; the few students
@@ -146,8 +146,8 @@ def legacy_grades(grades: DataFrame, subjects: DataFrame, legacy_schools: DataFr
     """Old grade model on source ids, with the year-6 override to the F-6 school numbers."""
     recent = recent_grades(grades, settings)
     with_subj = with_subject(recent, subjects, bounded=True)
-    legacy = legacy_schools.select(F.col("orgid").alias("_l_org"), F.col("name").alias("_l_name"))
-    located = with_subj.join(legacy, F.col("orgid") == F.col("_l_org"), "left")
+    legacy = legacy_schools.select(text.fold("orgid").alias("_l_org"), F.col("name").alias("_l_name"))
+    located = with_subj.join(legacy, text.fold("orgid") == F.col("_l_org"), "left")
     override = _year6_override(F.col("_l_name"), F.col("year"), settings.year6_override_orgids)
     flags = _flags(settings=settings)
     return located.select(
@@ -168,6 +168,24 @@ def legacy_grades(grades: DataFrame, subjects: DataFrame, legacy_schools: DataFr
     )
 
 
+def leaver_destinations(grades: DataFrame, legacy_schools: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Where the year-9 leavers of each school and academic year are admitted now, with their share of all leavers.
+
+    A leaver has a final grade in year 9. Admitted students are found by any national id that the export
+    holds for the leaver; of several, the smallest id counts. Leavers admitted nowhere have a NULL destination.
+    """
+    final = text.folded_equals("year", "9") & text.folded_equals("finalgrade", "1")
+    leavers = grades.where(final).select("archive", "orgid", "studentid").distinct()
+    numbers = grades.where(F.col("socialnumber").isNotNull()).select("studentid", ids.id_key_from_short("socialnumber").alias("national_id")).distinct()
+    found = numbers.join(admitted.select("national_id", "school_name"), "national_id").groupBy("studentid").agg(
+        F.min(F.struct("national_id", "school_name")).alias("first"))
+    counts = leavers.join(found, "studentid", "left").groupBy("archive", "orgid", F.col("first.school_name").alias("admitted_school_name")).agg(
+        F.count(F.lit(1)).alias("students"))
+    share = F.col("students") / F.sum("students").over(Window.partitionBy("archive", "orgid"))
+    return counts.withColumn("share", share).join(legacy_schools.select("orgid", F.col("name").alias("left_school_name")), "orgid", "left").select(
+        "archive", "orgid", "admitted_school_name", "left_school_name", "students", "share")
+
+
 def term_labels(grades: DataFrame) -> DataFrame:
     """Report label of every (term, academic year) pair of the export."""
     pairs = grades.select("term", "archive").distinct()
