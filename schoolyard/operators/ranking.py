@@ -77,6 +77,21 @@ def dense_ids(keys: DataFrame, key: str, id_col: str = "dense_id", partitions: i
     return numbered.drop("_pid", "_mid", "_offset")
 
 
+def dense_ids_by_prefix(keys: DataFrame, key: str, id_col: str = "dense_id", length: int = 8) -> DataFrame:
+    """As :func:`dense_ids`, for keys whose first ``length`` characters take few values, such as dates of birth.
+
+    Keys are numbered among those with the same prefix, after all keys with smaller prefixes. Nothing is stored or
+    computed ahead, so the plan can serve a view. One row per prefix meets in one task.
+    """
+    prefixed = keys.withColumn("_prefix", F.substring(key, 1, length))
+    earlier = Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = prefixed.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("_prefix").alias("_of"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_prefix").orderBy(key))
+    return prefixed.withColumn("_place", place).join(offsets, F.col("_prefix").eqNullSafe(F.col("_of"))).withColumn(
+        id_col, F.col("_offset") + F.col("_place")).drop("_prefix", "_of", "_place", "_offset")
+
+
 def with_dense_id(df: DataFrame, key: str, id_col: str = "dense_id", partitions: int | None = None) -> DataFrame:
     """Add ``dense_rank`` of ``key`` over all rows of ``df`` (equal keys share an id)."""
     distinct_keys = df.select(F.col(key).alias("_dense_key")).distinct()

@@ -107,7 +107,7 @@ def finish_admitted(latest: DataFrame, settings: Settings = DEFAULT, legacy: boo
     are NULL, which saves a pass over all persons where only national ids are used.
     """
     if numbered:
-        numbered = ranking.dense_ids(latest, "personnummer", "dense_id")
+        numbered = ranking.dense_ids_by_prefix(latest, "personnummer", "dense_id")
     else:
         numbered = latest.withColumn("dense_id", F.lit(None).cast("long"))
     kept = numbered.where(F.col("has_left") == 0)
