@@ -16,6 +16,8 @@ The same state is what the streaming job keeps, so batch and stream agree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,14 +102,14 @@ def latest_admissions(state: DataFrame, settings: Settings = DEFAULT) -> DataFra
 
 
 def finish_admitted(latest: DataFrame, settings: Settings = DEFAULT, legacy: bool = False,
-                    numbered: bool = True) -> DataFrame:
+                    numbered: bool = True, numbering: Callable[..., DataFrame] = ranking.dense_ids) -> DataFrame:
     """Number all admitted persons, drop those who left, and derive the output columns.
 
     Ids are assigned before leavers are removed, so they have gaps. Without ``numbered`` they
     are NULL, which saves a pass over all persons where only national ids are used.
     """
     if numbered:
-        numbered = ranking.dense_ids_by_prefix(latest, "personnummer", "dense_id")
+        numbered = numbering(latest, "personnummer", "dense_id")
     else:
         numbered = latest.withColumn("dense_id", F.lit(None).cast("long"))
     kept = numbered.where(F.col("has_left") == 0)
@@ -140,9 +142,13 @@ def _latest(events: DataFrame, settings: Settings) -> DataFrame:
     return latest_admissions(person_school_state(prepare_events(after_cutoff(events, settings))), settings)
 
 
-def admitted_students(events: DataFrame, settings: Settings = DEFAULT, numbered: bool = True) -> DataFrame:
-    """Students currently admitted to upper secondary school, one row per person."""
-    return finish_admitted(_latest(events, settings), settings, numbered=numbered)
+def admitted_students(events: DataFrame, settings: Settings = DEFAULT, numbered: bool = True,
+                      numbering: Callable[..., DataFrame] = ranking.dense_ids) -> DataFrame:
+    """Students currently admitted to upper secondary school, one row per person.
+
+    ``numbering`` stores the persons to number them; pass ``ranking.dense_ids_by_prefix`` for a view.
+    """
+    return finish_admitted(_latest(events, settings), settings, numbered=numbered, numbering=numbering)
 
 
 def legacy_admitted_students(events: DataFrame, settings: Settings = DEFAULT, numbered: bool = True) -> DataFrame:
