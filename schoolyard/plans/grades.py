@@ -279,10 +279,18 @@ GRADE_CHECKS: tuple[str, ...] = (
 VALID_GRADES: tuple[str, ...] = ("A", "B", "C", "D", "E", "F", "Saknas")
 
 
-def grade_check_failures(grades: DataFrame, subjects: DataFrame, legacy_schools: DataFrame) -> DataFrame:
+def repeated_hashes(grades: DataFrame) -> DataFrame:
+    """Hashes (``_hash``) that several rows have: those of all repeated rows. Only hashes are shuffled."""
+    return grades.select(F.xxhash64(*grades.columns).alias("_hash")).groupBy("_hash").agg(
+        F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+
+
+def grade_check_failures(grades: DataFrame, subjects: DataFrame, legacy_schools: DataFrame, hashes: DataFrame) -> DataFrame:
     """Failing grade rows with the name of the check they fail (one row per failure).
 
-    Duplicate rows are reported as their extra copies beyond the first.
+    Duplicate rows are reported as their extra copies beyond the first. ``hashes`` is what
+    :func:`repeated_hashes` finds. Store it first: then its size is known, and while few rows
+    repeat, Spark sends their hashes to the rows instead of shuffling all rows.
     """
     schools = legacy_schools.select(F.col("orgid").alias("_school")).distinct()
     subj = subjects.select(F.col("gradesubjectid").alias("_subject")).distinct()
@@ -306,13 +314,10 @@ def grade_check_failures(grades: DataFrame, subjects: DataFrame, legacy_schools:
         ),
     )
     row_checks = looked.select(*grades.columns, F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("check_name"))
-    # Repeated rows are found by digest, so only digests are shuffled. Each repeated row is
-    # fetched once and given back as often as it has extra copies.
-    digests = grades.select(row_digest(grades).alias("_row")).groupBy("_row").agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = grades.withColumn("_row", row_digest(grades)).join(digests.where(F.col("_copies") > 1), "_row")
-    once = repeated.groupBy("_row").agg(
-        F.max(F.struct(*grades.columns)).alias("_values"), F.first("_copies").alias("_copies"))
-    extra = once.select("_values.*", F.explode(F.sequence(F.lit(2).cast("long"), F.col("_copies"))).alias("_copy")).select(
+    # Rows that share a hash are compared whole, so a chance collision counts no row as repeated.
+    copies = grades.withColumn("_hash", F.xxhash64(*grades.columns)).join(hashes, "_hash").groupBy(
+        F.struct(*grades.columns).alias("_values")).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    extra = copies.select("_values.*", F.explode(F.sequence(F.lit(2).cast("long"), F.col("_copies"))).alias("_copy")).select(
         *grades.columns, F.lit("duplicate_row").alias("check_name")
     )
     return row_checks.unionByName(extra)

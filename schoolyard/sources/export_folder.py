@@ -1,8 +1,8 @@
 """Reading real export files from a landing folder, with each row's file and file time.
 
 The old system's tables are tab-separated UTF-8 files with a header line. Spark's CSV reader
-splits a large file over many tasks. The admin extracts come in mixed dialects, so their
-files are read whole and parsed by :mod:`.landed_files`.
+splits a large file over many tasks. The admin extracts come in mixed dialects;
+:mod:`.landed_files` reads those.
 """
 
 from __future__ import annotations
@@ -31,9 +31,3 @@ def read_tab_separated(spark: SparkSession, folder: str, columns: Sequence[str])
         *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns],
         F.col("_metadata.file_path").alias("source_path"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"), MALFORMED)
-
-
-def read_whole_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """A folder's files as rows (path, modified_at, kind, content), the shape the dialect parser takes."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select(
-        "path", F.col("modificationTime").alias("modified_at"), F.lit(kind).alias("kind"), "content")

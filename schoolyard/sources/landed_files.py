@@ -10,13 +10,15 @@ functions: the whole parse stays inside the JVM, no Python per row.
 A line whose field count differs from its header's is not parsed into the
 landed table; it goes to a quarantine table with the reason, so one bad
 line never fails a load.
+
+Files that still lie in a folder are read by lines instead, in parts: see ``placed_lines``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BOM_HEX = "EFBBBF"
@@ -77,6 +79,20 @@ def split_fields(line: Column, delimiter: Column) -> Column:
     return F.transform(_split_outside_quotes(line, delimiter), _unquote)
 
 
+def _delimiter(header_line: Column) -> Column:
+    """The delimiter that occurs most in the header line."""
+    n_comma, n_semi, n_tab = (_count_char(header_line, d) for d in DELIMITERS)
+    return (
+        F.when((n_semi > n_comma) & (n_semi >= n_tab), F.lit(";"))
+        .when((n_tab > n_comma) & (n_tab > n_semi), F.lit("\t"))
+        .otherwise(F.lit(","))
+    )
+
+
+def _has_collision(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) < F.size(names)
+
+
 def decode_files(files: DataFrame, legacy_tab: bool = True) -> DataFrame:
     """One row per landed file with its dialect, decoded text and header.
 
@@ -103,12 +119,7 @@ def decode_files(files: DataFrame, legacy_tab: bool = True) -> DataFrame:
     )
     first = F.element_at(F.col("_raw_lines"), 1)
     header_line = F.regexp_replace(first, "\r$", "")
-    n_comma, n_semi, n_tab = (_count_char(header_line, d) for d in DELIMITERS)
-    detected = (
-        F.when((n_semi > n_comma) & (n_semi >= n_tab), F.lit(";"))
-        .when((n_tab > n_comma) & (n_tab > n_semi), F.lit("\t"))
-        .otherwise(F.lit(","))
-    )
+    detected = _delimiter(header_line)
     delimiter = F.when(F.col("kind") == LEGACY_KIND, F.lit("\t")).otherwise(detected) if legacy_tab else detected
     with_dialect = decoded.select(
         "*",
@@ -123,7 +134,7 @@ def decode_files(files: DataFrame, legacy_tab: bool = True) -> DataFrame:
         "*",
         header.alias("header"),
         names.alias("column_names"),
-        (F.size(F.array_distinct(names)) < F.size(names)).alias("collision"),
+        _has_collision(names).alias("collision"),
     )
 
 
@@ -176,7 +187,10 @@ def data_lines(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFram
         F.posexplode("lines").alias("_pos", "raw_line"),
     ).where((F.col("_pos") > 0) & (F.col("raw_line") != ""))
     lines = lines.withColumn("line_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
-    lines = lines.repartition("source_path", "line_no")
+    return _with_fields(lines.repartition("source_path", "line_no"))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
     fields = split_fields(F.col("raw_line"), F.col("_parse_delimiter"))
     return lines.select(
         "*",
@@ -186,6 +200,45 @@ def data_lines(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFram
     ).drop("_parse_delimiter")
 
 
+def placed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder's files as bytes, with the part of the file they are in and their place in it.
+
+    Spark cuts large files into parts that are read by several tasks. Store the result before numbering
+    its lines: another read may cut the files elsewhere.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(folder)
+    return lines.select(
+        F.col("_metadata.file_path").alias("source_path"), F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("place"),
+        F.col("value").cast("binary").alias("line"))
+
+
+def lines_of_parts(lines: DataFrame, kind: str) -> DataFrame:
+    """The same as :func:`data_lines`, from the stored :func:`placed_lines` of files of one kind.
+
+    No file is held whole anywhere. Only counts are gathered per part, and per file the header line. A
+    byte order mark is dropped whatever the encoding.
+    """
+    valid = F.coalesce(F.expr("is_valid_utf8(cast(line as string))"), F.lit(False))
+    parts = lines.groupBy("source_path", "part").agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.min(valid).alias("valid"))
+    by_file = Window.partitionBy("source_path")
+    parts = parts.select(
+        "source_path", "part", "first", F.min("valid").over(by_file).alias("_valid"),
+        F.coalesce(F.sum("n").over(by_file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    text = F.regexp_replace(F.when(F.col("_valid"), F.decode("line", "UTF-8")).otherwise(F.decode("line", "ISO-8859-1")), "\r$", "")
+    numbered = lines.join(parts, ["source_path", "part"]).select(
+        "source_path", "file_modified_at", (F.col("_before") + F.col("place") - F.col("first") + 1).cast("int").alias("line_no"),
+        text.alias("raw_line"))
+    delimiter = F.lit("\t") if kind == LEGACY_KIND else _delimiter(F.col("raw_line"))
+    names = F.transform(split_fields(F.col("raw_line"), F.col("_parse_delimiter")), normalize_column_name)
+    headers = numbered.where("line_no = 1").select("source_path", "raw_line", delimiter.alias("_parse_delimiter")).select(
+        "source_path", "_parse_delimiter", names.alias("column_names")).withColumn("collision", _has_collision(F.col("column_names")))
+    found = numbered.where((F.col("line_no") > 1) & (F.col("raw_line") != "")).join(headers, "source_path")
+    return _with_fields(found.select(
+        "source_path", F.lit(kind).alias("kind"), "file_modified_at", "column_names", "collision", "_parse_delimiter", "raw_line", "line_no"))
+
+
 def _field(name: str) -> Column:
     pos = F.array_position(F.col("column_names"), name)
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))

@@ -114,3 +114,33 @@ def test_equal_header_names_fail_every_reader(spark):
     files = spark.createDataFrame([_file("personnummer,a-b,a_b\n1,2,3\n")], FILE)
     with pytest.raises(Exception, match="header name collision"):
         landed_files.admin_extract_rows(files).select("personnummer").count()
+
+
+def test_files_in_parts_give_the_same_lines(spark, tmp_path):
+    """Files of every dialect in a folder, cut into parts of a few lines, against the same files read whole."""
+    rows = [f"2010010100{i:02};Vinterö {'x' * (i % 7)};2010;Ekorren;\"Blå; {i}\";Ort;Intern" + (";extra" if i % 11 == 0 else "") for i in range(90)]
+    rows[40] = ""
+    text = "\n".join([CHILD_HEADER, *rows])
+    contents = {"a.csv": text.encode("latin-1"), "b.csv": text.encode(), "c.csv": b"\xef\xbb\xbf" + text.replace("\n", "\r\n").encode() + b"\r\n",
+                "d.csv": CHILD_HEADER.encode(), "e.csv": b"", "f.csv": CHILDREN,
+                # Only the last line shows that the file isn't UTF-8.
+                "g.csv": text.replace("ö", "o").replace("å", "a").encode() + "\nslutförd".encode("latin-1")}
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    whole = spark.createDataFrame([(n, dt.datetime(2026, 6, 1), "children", bytearray(c)) for n, c in contents.items()],
+                                  "path string, modified_at timestamp, kind string, content binary")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        placed = landed_files.placed_lines(spark, str(folder))
+        placed.write.parquet(str(tmp_path / "placed"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    stored = spark.read.parquet(str(tmp_path / "placed"))
+    assert stored.where("source_path like '%a.csv'").select("part").distinct().count() > 3
+    columns = ["name", "line_no", "raw_line", "fields", "column_names", "field_count", "expected_count", "collision", "kind"]
+    named = lambda lines: sorted(map(str, lines.withColumn("name", F.substring_index("source_path", "/", -1)).select(columns).collect()))
+    got = named(landed_files.lines_of_parts(stored, "children"))
+    assert len(got) > 300 and got == named(landed_files.data_lines(whole))
