@@ -11,10 +11,14 @@ Equal vectors are told by the least and greatest hash of a container's texts, so
 third of all pages is combined before the shuffle like any other. Containers on fewer than a
 tenth of a host's pages are no part of a template, which bounds a template's size. Repeated
 pages can make an article look like template text, so the chosen container always holds at
-least a quarter of the page's text.
+least a quarter of the page's text. Template text inside the article is left out too: a container
+that stands on more than half of the host's pages (three at least) with the same text on each, as
+long as all of these together hold less text than the rest of the article.
 
 Menus, headers, footers, side bars, notices, adverts, forms and reader comments are left out
-wherever they stand, by their element or class name. Class names such as "with-sidebar" also
+wherever they stand, by their element or by a word of its class, id or role ("siteFooter" has the words
+site and footer). On paragraphs, list items and text within a line such a name always counts, except
+that "header" and "banner" say nothing there; within a line it holds to the line's end at most. On containers, class names such as "with-sidebar" also
 stand on what encloses the article. So a class name drops no ``html``, ``body``, ``main`` or
 ``article``, and no container that encloses the article: one that holds a ``main`` or more than
 half of the page's text, and does not stand beside the page's only ``article``. The majority of
@@ -53,21 +57,35 @@ DROPPED = frozenset(("head", "nav", "header", "footer", "aside", "menu", "dialog
 # Class or id words that mark page furniture, and the elements they say nothing about.
 FURNITURE = frozenset((
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
-    "disclaimer", "footer", "header", "menu", "modal", "nav", "navigation", "newsletter", "notice", "pagination", "popup",
-    "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget"))
+    "disclaimer", "disqus", "footer", "header", "menu", "modal", "nav", "navigation", "newsletter", "notice", "pagination", "popup",
+    "promo", "related", "respond", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget"))
+# Those that mark furniture on less than a container too.
+LINE_FURNITURE = FURNITURE - {"banner", "header"}
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+ENCLOSING = CONTAINERS | BLOCKS | DROPPED | {""}
+# Elements that end where one of the others begins, without an end tag.
+ENDED_BY = {
+    "p": CONTAINERS | BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 ARTICLE = ("article", "main")
 WHOLE = ("html", "body", *ARTICLE)
 
 MIN_SUPPORT = 0.1
 MIN_SHARE = 0.25
-TEMPLATE = ("fixed", "furniture", "wrappers")
-# Containers nested deeper count as part of the one around them.
+TEMPLATE = ("fixed", "furniture", "wrappers", "shared")
+# Containers nested deeper count as part of the one around them, or as furniture if their names say so.
 MAX_DEPTH = 64
 
 # A quoted value ends at the next tag at the latest, so a missing quote costs no more than one tag.
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^<>])*+)>)""", re.S)
 _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[A-Za-z]+")
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+
+def _names(attributes: str) -> list[str]:
+    """The words of an element's class, id and role; words joined by capitals whole and apart."""
+    found = [w for m in _ROLE.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")]
+    return list(dict.fromkeys(part.lower() for word in found for part in (word, *_PART.findall(word))))
 
 
 def _runs(html: str) -> Iterator[tuple[str, bool, bool, str]]:
@@ -92,8 +110,14 @@ def _runs(html: str) -> Iterator[tuple[str, bool, bool, str]]:
             continue
         if name in CONTAINERS or name in BLOCKS:
             yield path, dropped, False, "\n"
+            # What is open within a line ends with it.
+            while stack[-1][0] not in ENCLOSING:
+                stack.pop()
         elif name == "br":
             yield path, dropped, links > 0, " "
+        while not tag[1] and name in ENDED_BY.get(stack[-1][0], ()):
+            stack.pop()
+        path, dropped = stack[-1][1:]
         if tag[1]:
             if name == "a":
                 links = max(0, links - 1)
@@ -104,15 +128,22 @@ def _runs(html: str) -> Iterator[tuple[str, bool, bool, str]]:
         elif name in RAW:
             end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(html, at)
             at = end.end() if end else len(html)
-        elif name == "a":
-            links = 1
         elif name in CONTAINERS or name in DROPPED:
-            words = [w for m in _ROLE.finditer(tag[3]) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())]
-            if len(stack) <= MAX_DEPTH:
+            words = _names(tag[3])
+            dropped = dropped or name in DROPPED
+            if path.count("/") < MAX_DEPTH:
                 path = f"{path}/{name}" + "".join(f".{w}" for w in words)
-            stack.append((name, path, dropped or name in DROPPED))
+            else:
+                dropped = dropped or name not in WHOLE and not FURNITURE.isdisjoint(words)
+            stack.append((name, path, dropped))
             links = 0
-            yield path, stack[-1][2], False, ""
+            yield path, dropped, False, ""
+        elif name not in VOID:
+            if name == "a":
+                links = 1
+            # Only what is furniture, or inside it, has to be followed to its end.
+            if dropped or name not in HEADINGS and not LINE_FURNITURE.isdisjoint(_names(tag[3])):
+                stack.append((name, path, True))
 
 
 def containers(html: str) -> list[tuple[str, int, int, int | None]]:
@@ -179,17 +210,27 @@ def _furniture(html: str, furniture: Collection[str], wrappers: Collection[str])
                  if encloses is not None and path not in wrappers and (path in furniture or not encloses))
 
 
-def main_text(html: str, fixed: Collection[str] = (), furniture: Collection[str] = (), wrappers: Collection[str] = ()) -> str:
+def _without_shared(runs: list[tuple[str, bool, str]], shared: Collection[str]) -> list[tuple[str, bool, str]]:
+    """The article's pieces without the template's text, unless that is most of it."""
+    rest = [run for run in runs if run[0] not in shared or run[2] == "\n"]
+    size = lambda some: sum(len(text) for _, _, text in some if not text.isspace())
+    return rest if 2 * size(rest) > size(runs) else runs
+
+
+def main_text(html: str, fixed: Collection[str] = (), furniture: Collection[str] = (), wrappers: Collection[str] = (),
+              shared: Collection[str] = ()) -> str:
     """The page's article, furniture left out.
 
     The host's template gives ``fixed``, the containers whose own text is the template's, and of those
     with a name of furniture the ones that are ``furniture`` and the ``wrappers`` that enclose the article.
+    ``shared`` are the fixed ones that most pages have.
     """
     runs = [(path, linked, text) for path, dropped, linked, text in _runs(html) if not dropped]
     if gone := _furniture(html, furniture, wrappers):
         runs = [run for run in runs if not f"{run[0]}/".startswith(gone)]
     inside = tuple(f"{p}/" for p in _article(runs, fixed))
-    text = "".join(text for path, _, text in runs if f"{path}/".startswith(inside))
+    runs = _without_shared([run for run in runs if f"{run[0]}/".startswith(inside)], frozenset(shared))
+    text = "".join(text for _, _, text in runs)
     blocks = (" ".join(unescape(b).split()) for b in text.split("\n"))
     return "\n".join(b for b in blocks if b)
 
@@ -225,7 +266,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, fixed, furniture, wrappers) from ``pages`` (host, html): the template's containers as ``main_text`` takes them."""
+    """(host, fixed, furniture, wrappers, shared) from ``pages`` (host, html): the template's containers as ``main_text`` takes them."""
     seen = pages.mapInArrow(_count, "host string, path string, size long, mark long, encloses long")
     text = F.struct("size", "mark")
     tokens = store(seen.groupBy("host", "path").agg(
@@ -233,7 +274,8 @@ def templates(pages: DataFrame) -> DataFrame:
         (F.avg("encloses") > 0.5).alias("wraps")))
     sizes = tokens.groupBy("host").agg(F.max("pages").alias("most_pages"))
     frequent = tokens.join(sizes, "host").filter((F.col("pages") >= MIN_SUPPORT * F.col("most_pages")) & (F.col("pages") > 1))
-    kinds = (F.expr("least = most and least.size > 0"), ~F.col("wraps"), F.col("wraps"))
+    same = F.expr("least = most and least.size > 0")
+    kinds = (same, ~F.col("wraps"), F.col("wraps"), same & (2 * F.col("pages") > F.col("most_pages")) & (F.col("pages") >= 3))
     return frequent.groupBy("host").agg(*[
         F.sort_array(F.collect_set(F.when(kind, F.col("path")))).alias(name) for name, kind in zip(TEMPLATE, kinds)])
 

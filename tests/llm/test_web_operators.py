@@ -59,6 +59,28 @@ def test_names_of_furniture_on_the_article_itself(spark, page):
     assert html_text.main_text(page.format("<p>Alone on its host<div class=sidebar>More</div>")) == "Alone on its host"
 
 
+@pytest.mark.parametrize("furniture", [
+    '<p class="ad">Buy now', '<p class="cookie-notice">We use cookies</p>', '<span class="ad">Buy <span>it</span> now</span>',
+    '<p class="ad"><b>Buy now', '<p><span class="ad">Buy now</p>', '<table><tr class="ad"><td>Buy<td>now</table>',
+    '<ul><li class="promo">Offer<ul><li>Now</li></ul></li></ul>', '<section id="respond">Write to us</section>', '<div id="disqus_thread">Nice!</div>',
+    '<div id="mainNav">Home</div>', '<div id="siteFooter">Imprint</div>', "<div>" * 70 + '<div class="comments">Nice!' + "</div>" * 71])
+def test_furniture_within_the_article(furniture):
+    # Pages made up for the test, each alone on its host.
+    page = f"<body><article><h1 class=header>Title</h1><p>The first part is long enough{furniture}<p>And <b>more</b><br>of it</article></body>"
+    assert html_text.main_text(page) == "Title\nThe first part is long enough\nAnd more of it"
+
+
+def test_template_text_within_the_article(spark):
+    # Pages made up for the test. The second host repeats one page, whose text must stay.
+    page = "<body><article><p>House {n} stands by the sea and has many rooms<div class=follow>Follow us on all channels</div><p>End {n}</article></body>"
+    rows = [(n, "http://a.example.org/", page.format(n=n)) for n in range(6)]
+    rows += [(10 + n, "http://b.example.org/", "<article><div class=x>Same text</div><div class=y>And more</div></article>") for n in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert got == {n: f"House {n} stands by the sea and has many rooms\nEnd {n}" for n in range(6)} | {
+        10 + n: "Same text\nAnd more" for n in range(6)}
+
+
 def test_deep_and_broken_markup_is_read():
     assert html_text.main_text("<div>" * 3000 + "x", []) == "x"
     assert html_text.main_text("<a '" * 3000 + "<p>y", []).endswith("y")
