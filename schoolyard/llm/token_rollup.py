@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolyard.llm.scratch import store
+
 # How the byte-pair vocabularies split a text before merging: contractions, then words,
 # numbers and symbols with the space before them, then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -79,8 +81,9 @@ def commit(changes: DataFrame, folder: str, batch: str) -> bool:
     target, files = _storage(spark, f"{folder}/batches/batch={batch}")
     if files.exists(target):
         return False
-    new = (changes.filter("doc_id is not null and tokenizer is not null").groupBy("doc_id", "tokenizer")
-           .agg(F.max(F.struct("tokens", "source", "lang")).alias("c")).select("doc_id", "tokenizer", "c.*"))
+    # Stored, as it is read twice and counting tokens is the costly part.
+    new = store(changes.filter("doc_id is not null and tokenizer is not null").groupBy("doc_id", "tokenizer")
+                .agg(F.max(F.struct("tokens", "source", "lang")).alias("c")).select("doc_id", "tokenizer", "c.*"))
     added = new.filter("tokens is not null").select(
         "doc_id", "source", "lang", "tokenizer", F.lit(1).cast("long").alias("docs"), F.col("tokens").cast("long"))
     delta = added
