@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import measures
+from ..session import table_path
 from ..settings import DEFAULT, Settings
+from ..sources import sinks
 from ..tables import Tables
 from .admin import student_admin_rows_frame
 from .grades import fact_grade_frame
@@ -45,6 +47,21 @@ def kpi_sold_places(spark: SparkSession, source_dir: str, settings: Settings = D
     return measures.kpi_sold_places(student_admin_rows_frame(Tables(spark, source_dir), settings))
 
 
+PLACE_GROUPS: tuple[str, ...] = ("school_form", "school_name", "cohort")
+
+
+def places_by_any_grouping(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Resident and municipal students, bought and sold places for every combination of school form, school and birth-year cohort.
+
+    The students are read once, into a stored table of one small sketch per school, form, cohort and measure. Reports
+    unite these sketches, also later and for groupings of their own.
+    """
+    dim = student_admin_rows_frame(Tables(spark, source_dir), settings)
+    sketches = sinks.replace_table(
+        measures.place_sketches(dim, PLACE_GROUPS, settings.sketch_log2_size), table_path(spark, "gold", "place_sketches"))
+    return measures.places_by(sketches, PLACE_GROUPS, settings.sketch_log2_size)
+
+
 def kpi_failing_students(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Students with a failing or missing grade, per term and subject."""
     return measures.kpi_failing_students(fact_grade_frame(Tables(spark, source_dir), settings))

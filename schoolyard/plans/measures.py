@@ -40,6 +40,37 @@ def kpi_sold_places(dim: DataFrame, by: Sequence[str] = ("school_form",)) -> Dat
     return _count_students(dim, by, "sold_places", (F.col("is_resident") == 0) & (F.col("is_municipal") == 1))
 
 
+# Who counts in each student measure.
+PLACE_MEASURES: dict[str, str] = {
+    "resident_students": "is_resident = 1",
+    "municipal_students": "is_municipal = 1",
+    "bought_places": "is_resident = 1 and is_municipal = 0",
+    "sold_places": "is_resident = 0 and is_municipal = 1",
+}
+
+
+def place_sketches(dim: DataFrame, by: Sequence[str], log2_size: int) -> DataFrame:
+    """For every group one sketch per student measure: a compact set of its students.
+
+    Sketches of several groups can be united, so counts by any coarser grouping need no second
+    look at the students, and a student in several groups still counts once. A sketch is
+    exact up to ``2 ** log2_size`` students; beyond that the error is about ``1 / sqrt(2 ** log2_size)``.
+    """
+    return dim.groupBy(*by).agg(*[
+        F.theta_sketch_agg(F.expr(f"case when {condition} then student_id end"), log2_size).alias(name)
+        for name, condition in PLACE_MEASURES.items()])
+
+
+def places_by(sketches: DataFrame, by: Sequence[str], log2_size: int) -> DataFrame:
+    """The student measures for every combination of the columns ``by``, from :func:`place_sketches`.
+
+    ``grouped_by`` names the columns a row is grouped by, comma-joined; the others are NULL in it.
+    """
+    names = F.filter(F.array(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in by]), lambda c: c.isNotNull())
+    counts = [F.theta_sketch_estimate(F.theta_union_agg(m, log2_size)).cast("long").alias(m) for m in PLACE_MEASURES]
+    return sketches.cube(*by).agg(F.array_join(names, ",").alias("grouped_by"), *counts).select("grouped_by", *by, *PLACE_MEASURES)
+
+
 def kpi_failing_students(fact: DataFrame, by: Sequence[str] = ("term_label", "subject")) -> DataFrame:
     """Students with a failing or missing grade per group."""
     return _count_students(fact, by, "failing_students", F.col("is_fail") == 1)

@@ -13,6 +13,7 @@ import pytest
 
 from schoolyard.jobs import measures
 from schoolyard.jobs.admin import dim_student_admin_frame
+from schoolyard.plans.measures import PLACE_MEASURES, place_sketches, places_by
 from schoolyard.tables import RAW_TABLES, Tables
 
 from .conftest import row_bag
@@ -43,3 +44,19 @@ def test_measure_matches_reference_sql(spark, marts, name):
     expected = con.execute(getattr(measures, f"{name.upper()}_SQL"))
     assert result.columns == [d[0] for d in expected.description]
     assert row_bag(result.collect()) == row_bag(expected.fetchall())
+
+
+def test_places_by_any_grouping(spark, marts):
+    """Counts from united sketches equal exact counts; these groups are small enough."""
+    folder, con = marts
+    by = measures.PLACE_GROUPS
+    counts = ", ".join(f"count(distinct case when {condition} then student_id end)" for condition in PLACE_MEASURES.values())
+    names = " || ".join(f"case when grouping({c}) = 0 then '{c},' else '' end" for c in by)
+    expected = con.execute(f"select rtrim({names}, ','), {', '.join(by)}, {counts} from dim_student_admin group by cube ({', '.join(by)})")
+    assert row_bag(measures.places_by_any_grouping(spark, folder).collect()) == row_bag(expected.fetchall())
+
+
+def test_large_sketches_stay_within_their_error(spark):
+    dim = spark.range(200_000).selectExpr("cast(id % 150000 as string) student_id", "id % 7 as school", "1 is_resident", "cast(id % 3 = 0 as int) is_municipal")
+    found = places_by(place_sketches(dim, ["school"], 12), ["school"], 12).where("grouped_by = ''").first()
+    assert abs(found.resident_students / 150_000 - 1) < 0.05 and found.sold_places == 0
