@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from schoolyard.jobs import grades
 from schoolyard.sources.versioned import read_versioned, update_versioned
 
 SCHEMA = "year string, a string, value string, n int"
@@ -56,3 +57,16 @@ def test_failed_write_leaves_the_old_table(spark, tmp_path):
     assert read_versioned(spark, path).count() == 20
     with pytest.raises(FileNotFoundError):
         read_versioned(spark, str(tmp_path / "none"))
+
+
+def test_refreshed_fact_is_computed_once(spark, tmp_path, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+    rows = spark.createDataFrame([("24/25", 1), ("24/25", 1), ("25/26", 2)], "academic_year string, n int")
+    monkeypatch.setattr(grades, "fact_grade_frame", lambda t, settings: rows.mapInArrow(count, rows.schema))
+    report = grades.refresh_fact_grade(None, str(tmp_path / "fact")).collect()
+    assert {tuple(r) for r in report} == {("24/25", 0, 2, 1), ("25/26", 0, 1, 1)}
+    assert computed.value == 3
